@@ -287,8 +287,9 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFram
         exact = (F.when(scaled >= (guess + 1) * span, guess + 1)
                  .when(scaled < guess * span, guess - 1)
                  .otherwise(guess))
+        # least() skips nulls, so a missing value must not reach it.
         parts.append(F.struct(F.lit(c).alias("column_name"),
-                              F.least(exact, F.lit(bins - 1)).cast("int").alias("bin")))
+                              F.when(x.isNotNull(), F.least(exact, F.lit(bins - 1))).cast("int").alias("bin")))
     if not bounds:
         return spark.createDataFrame([], "column_name string, bin int, lower double, upper double, count long")
     counted = (
