@@ -20,72 +20,88 @@ BUCKET_SIZE = 1 << 20
 COPIES_PER_TASK = 1 << 20
 
 
+def _sort(cols: Sequence[Column | str]) -> list[Column]:
+    return [F.col(c).asc() if isinstance(c, str) else c for c in cols]
+
+
 def assign_ordinals(
     df: DataFrame,
-    order_cols: Sequence[str],
+    order: Sequence[Column | str],
     bucket_cols: Sequence[str],
     out_col: str,
     weight_col: str | None = None,
+    bucket_order: Sequence[Column | str] | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the 1-based position of each row's first unit.
 
-    Rows must be unique in ``order_cols``. ``bucket_cols`` are columns already
-    on ``df`` that never decrease along the order and keep every bucket
-    bounded (for example a line number divided by a constant). With
-    ``weight_col`` each row stands for that many units, so the next row's
-    position is this one's plus its weight.
+    Rows must be totally ordered by ``order`` (names sort ascending).
+    ``bucket_cols`` are columns already on ``df`` that cut the order into
+    contiguous runs of bounded size (for example a line number divided by a
+    constant); ``bucket_order`` sorts the buckets the same way the rows run
+    (ascending by default). With ``weight_col`` each row stands for that many
+    units, so the next row starts after this one's weight.
     """
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
     sized = df.withColumn("_ord_w", weight)
     totals = sized.groupBy(*bucket_cols).agg(F.sum("_ord_w").alias("_ord_total"))
     # One row per bucket: this table grows with rows / BUCKET_SIZE only.
-    before = Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(*_sort(bucket_order or bucket_cols)).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *bucket_cols, F.coalesce(F.sum("_ord_total").over(before), F.lit(0)).alias("_ord_offset")
     )
     within = (
         Window.partitionBy(*bucket_cols)
-        .orderBy(*order_cols)
+        .orderBy(*_sort(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = sized.withColumn("_ord_run", F.sum("_ord_w").over(within))
     return (
-        running.join(offsets, list(bucket_cols))
+        join_null_safe(running, offsets, bucket_cols)
         .withColumn(out_col, F.col("_ord_offset") + F.col("_ord_run") - F.col("_ord_w") + 1)
         .drop("_ord_w", "_ord_run", "_ord_offset")
     )
 
 
-def file_order_row_id(
+def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``cols`` where null matches null; keeps one copy of ``cols``."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
+                     *[c for c in right.columns if c not in cols])
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(r[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
+
+
+def number_rows(
     df: DataFrame,
-    file_col: str,
-    line_col: str,
-    out_col: str = "_row_id",
-    bucket_size: int = BUCKET_SIZE,
+    copy_key: Sequence[str],
+    order: Sequence[Column | str],
+    buckets: dict[str, Column],
+    bucket_order: Sequence[Column | str],
+    out_col: str,
+    sort_cols: Sequence[str] = (),
     copies_per_task: int = COPIES_PER_TASK,
 ) -> DataFrame:
-    """Number rows 1..N by file name (byte order), then line number.
+    """Number every row 1..N in ``order``, copies included, without a global sort.
 
-    Rows with the same file and line must be identical copies; they get
-    consecutive numbers. Copies are first collapsed with a map-side combined
-    aggregate and re-expanded afterwards, so a group of copies holding a large
-    share of all rows is never funnelled through one task: its expansion is
-    split into blocks that are spread over tasks.
+    Rows equal in ``copy_key`` must be identical copies; they get consecutive
+    numbers. ``sort_cols`` are the other columns ``order`` and ``buckets``
+    read. Copies are collapsed by a map-side combined aggregate and expanded
+    again at the end; a group of copies holding a large share of all rows is
+    expanded in blocks spread over many tasks, never in one.
     """
-    keys = [file_col, line_col]
-    data_cols = [c for c in df.columns if c not in keys]
+    group = list(dict.fromkeys([*copy_key, *sort_cols]))
+    data_cols = [c for c in df.columns if c not in group]
 
-    counts = df.select(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+    counts = df.select(*group).groupBy(*group).agg(F.count(F.lit(1)).alias("_copies"))
     starts = assign_ordinals(
-        counts.withColumn("_chunk", F.floor(F.col(line_col) / F.lit(bucket_size))),
-        order_cols=keys,
-        bucket_cols=[file_col, "_chunk"],
-        out_col="_start",
-        weight_col="_copies",
-    ).select(*keys, "_start", "_copies")
+        counts.withColumns(buckets), order, list(buckets), "_start", "_copies", bucket_order
+    ).select(*group, "_start", "_copies")
 
-    firsts = df.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in data_cols])
-    placed = firsts.join(starts, keys)
+    firsts = df.groupBy(*group).agg(*[F.any_value(c).alias(c) for c in data_cols]) if data_cols \
+        else df.select(*group).distinct()
+    placed = join_null_safe(firsts, starts, group)
 
     few = placed.where(F.col("_copies") <= copies_per_task).withColumn(
         "_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1))
@@ -97,7 +113,7 @@ def file_order_row_id(
             F.explode(F.sequence(F.lit(0).cast("long"),
                                  F.floor((F.col("_copies") - 1) / F.lit(copies_per_task)))),
         )
-        .repartition(F.col(file_col), F.col(line_col), F.col("_block"))
+        .repartition(*[F.col(c) for c in group], F.col("_block"))
         .withColumn(
             "_copy",
             F.explode(
@@ -116,6 +132,30 @@ def file_order_row_id(
     )
 
 
+def file_order_row_id(
+    df: DataFrame,
+    file_col: str,
+    line_col: str,
+    out_col: str = "_row_id",
+    bucket_size: int = BUCKET_SIZE,
+) -> DataFrame:
+    """Number rows 1..N by file name (byte order), then line number.
+
+    Rows with the same file and line must be identical copies; they get
+    consecutive numbers. Buckets are runs of ``bucket_size`` lines of one
+    file, so a file holding a large share of all rows is still numbered by
+    many tasks.
+    """
+    return number_rows(
+        df,
+        copy_key=[file_col, line_col],
+        order=[file_col, line_col],
+        buckets={"_chunk": F.floor(F.col(line_col) / F.lit(bucket_size))},
+        bucket_order=[file_col, "_chunk"],
+        out_col=out_col,
+    ).drop("_chunk")
+
+
 def first_appearance_key(
     df: DataFrame,
     value_cols: Sequence[str],
@@ -136,7 +176,7 @@ def first_appearance_key(
     firsts = src.groupBy(*value_cols).agg(F.min(order_col).alias("_first"))
     keyed = assign_ordinals(
         firsts.withColumn("_bucket", F.floor(F.col("_first") / F.lit(bucket_size))),
-        order_cols=["_first"],
+        order=["_first"],
         bucket_cols=["_bucket"],
         out_col=key_col,
     )
