@@ -150,10 +150,10 @@ def file_order_row_id(
         df,
         copy_key=[file_col, line_col],
         order=[file_col, line_col],
-        buckets={"_chunk": F.floor(F.col(line_col) / F.lit(bucket_size))},
-        bucket_order=[file_col, "_chunk"],
+        buckets={"_file": F.col(file_col), "_chunk": F.floor(F.col(line_col) / F.lit(bucket_size))},
+        bucket_order=["_file", "_chunk"],
         out_col=out_col,
-    ).drop("_chunk")
+    )
 
 
 def first_appearance_key(

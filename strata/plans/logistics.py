@@ -327,3 +327,29 @@ def active_assets_by_month_approx(spark: SparkSession, tables_dir: str) -> DataF
     s = silver_rows(spark, tables_dir).where(F.col("Timestamp").isNotNull())
     return s.groupBy(F.year("Timestamp").alias("year"), F.month("Timestamp").alias("month")).agg(
         F.approx_count_distinct("Asset_ID", 0.01).cast("long").alias("active_assets"))
+
+
+# ------------------------------------------------------------ landing text
+
+LANDING = "landing_lines"
+
+
+def _landing_bronze(spark: SparkSession, tables_dir: str, first_only: bool, run_at: str) -> DataFrame:
+    from strata.sources.landing import parse_first_file, parse_landing
+
+    lines = read_table(spark, tables_dir, LANDING)
+    parsed = (parse_first_file if first_only else parse_landing)(lines, run_at)
+    root = join_path(shared_root(spark), "strata", "landing", fingerprint(tables_dir, [LANDING]))
+    path = join_path(root, "bronze_first_file" if first_only else "bronze_folder")
+    write_layer(parsed, path)
+    return spark.read.parquet(path)
+
+
+def landing_first_file_ingest(spark: SparkSession, tables_dir: str, run_at: str = DEFAULT_RUN_AT) -> DataFrame:
+    """Parse the first landing CSV file by name into typed bronze rows with lineage."""
+    return _landing_bronze(spark, tables_dir, True, run_at)
+
+
+def landing_folder_ingest(spark: SparkSession, tables_dir: str, run_at: str = DEFAULT_RUN_AT) -> DataFrame:
+    """Parse every landing CSV file into one typed bronze table with a folder-wide row id."""
+    return _landing_bronze(spark, tables_dir, False, run_at)
