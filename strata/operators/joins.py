@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast to every task only when it provably has at most
-# this many rows; larger ones are joined with a shuffle.
+# A dimension is broadcast explicitly only when it is known to have at most
+# this many rows; otherwise Spark decides from measured sizes.
 BROADCAST_MAX_ROWS = 1_000_000
+# Number of tasks over which fact rows with a missing key are spread.
+NULL_KEY_SPREAD = 256
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -23,28 +25,32 @@ def lookup_join(
     dim: DataFrame,
     keys: Sequence[str],
     null_safe: bool = False,
+    dim_rows: int | None = None,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left join of ``fact`` to ``dim`` on ``keys``; every fact row stays.
 
-    With ``null_safe`` a null key matches a null key in the dimension.
-    Otherwise a null key finds nothing. A dimension proven small is broadcast;
-    a large one is joined by shuffle, and fact rows with a null key skip that
-    join entirely so that a mass of missing keys cannot pile up in one task.
+    With ``null_safe`` a null key matches a null key in the dimension;
+    otherwise a null key finds nothing. When the caller knows the dimension's
+    row count (``dim_rows``) and it is small, the dimension is broadcast.
+    Otherwise the join is left to Spark, which broadcasts only sides whose
+    measured size is under its threshold; in a shuffled join, rows with a
+    missing key are spread over many tasks by a salt derived from the row
+    itself, so a mass of missing keys cannot pile up in one task.
     """
     keys = list(keys)
-    extra = [c for c in dim.columns if c not in keys]
-    small = has_at_most(dim, broadcast_max_rows)
+    if dim_rows is not None and dim_rows <= broadcast_max_rows:
+        dim = F.broadcast(dim)
+        if not null_safe:
+            return fact.join(dim, keys, "left")
     if null_safe:
-        right = F.broadcast(dim) if small else dim
-        r = right.select(*[F.col(k).alias(f"_dim_{k}") for k in keys], *extra)
+        extra = [c for c in dim.columns if c not in keys]
+        r = dim.select(*[F.col(k).alias(f"_dim_{k}") for k in keys], *extra)
         cond = reduce(lambda a, b: a & b, [fact[k].eqNullSafe(r[f"_dim_{k}"]) for k in keys])
         return fact.join(r, cond, "left").drop(*[f"_dim_{k}" for k in keys])
-    if small:
-        return fact.join(F.broadcast(dim), keys, "left")
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    matched = fact.where(present).join(dim, keys, "left")
-    unmatched = fact.where(~present)
-    for c in extra:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(dim.schema[c].dataType))
-    return matched.unionByName(unmatched.select(*matched.columns))
+    salt = F.when(present, F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(NULL_KEY_SPREAD)))
+    salted = fact.withColumn("_null_salt", salt)
+    return salted.join(dim.withColumn("_null_salt", F.lit(0).cast("long")), [*keys, "_null_salt"], "left") \
+        .drop("_null_salt")

@@ -106,6 +106,10 @@ def number_rows(
     few = placed.where(F.col("_copies") <= copies_per_task).withColumn(
         "_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1))
     )
+    # The block-wise expansion is only planned when a hot group exists; the
+    # check reads the narrow count table only.
+    if counts.where(F.col("_copies") > copies_per_task).limit(1).count() == 0:
+        return few.withColumn(out_col, F.col("_start") + F.col("_copy")).select(out_col, *df.columns)
     many = (
         placed.where(F.col("_copies") > copies_per_task)
         .withColumn(

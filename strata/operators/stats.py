@@ -3,9 +3,11 @@
 Exact quantiles use linear interpolation between the sorted values at
 positions floor(p(n-1)) and ceil(p(n-1)). Spark's ``percentile`` is exact
 but keeps every distinct value of a column in one buffer, merged in one
-task; here an approximate sketch first brackets each wanted position, an
-exact count fixes how many values fall below the bracket, and only the
-values inside the bracket (a small, bounded share) are ranked.
+task. Here the wanted positions are found by distributed selection: each
+pass counts the values of the current bracket in a fixed number of
+equal-width buckets (a map-side combined aggregate with a bounded result),
+keeps the bucket that holds the wanted position, and stops once a bracket
+holds few enough values to rank them directly.
 """
 
 from __future__ import annotations
@@ -20,9 +22,11 @@ from pyspark.sql import types as T
 
 from strata.functions.numeric import nan_to_null
 
-# Sketch accuracy for bracketing: a bracket holds about 4 / ACCURACY of a
-# column's values.
-BRACKET_ACCURACY = 100_000
+# A bracket is ranked value by value once it holds at most this many values.
+MAX_BRACKET_VALUES = 1 << 20
+# Buckets per refinement pass.
+SELECTION_BUCKETS = 1 << 12
+MAX_PASSES = 64
 
 
 def _session(df: DataFrame) -> SparkSession:
@@ -41,8 +45,82 @@ def to_long(df: DataFrame, columns: Sequence[str], name_col: str = "column_name"
     return df.select(pairs.alias("_p")).select("_p.*").where(F.col(value_col).isNotNull())
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+def exact_positions(df: DataFrame, columns: Sequence[str], wanted: dict[str, list[int]],
+                    stats: dict[str, tuple[int, float, float]],
+                    max_values: int = MAX_BRACKET_VALUES,
+                    buckets: int = SELECTION_BUCKETS) -> dict[tuple[str, int], float]:
+    """The value at each wanted 0-based position of each column's sorted non-null values.
+
+    ``stats`` holds (count, min, max) per column. Returns {(column, position): value}.
+    """
+    spark = _session(df)
+    long = to_long(df, columns)
+    # Each target: column, position, and its bracket [lo, hi] with the number
+    # of values below it and inside it.
+    targets = {}
+    for c, positions in wanted.items():
+        n, lo, hi = stats[c]
+        for pos in positions:
+            targets[(c, pos)] = [lo, hi, 0, n]
+
+    for _ in range(MAX_PASSES):
+        open_brackets = sorted({(c, b[0], b[1]) for (c, _), b in targets.items()
+                                if b[3] > max_values and b[0] < b[1]})
+        if not open_brackets:
+            break
+        table = spark.createDataFrame(
+            [(i, c, float(lo), float(hi)) for i, (c, lo, hi) in enumerate(open_brackets)],
+            "bid int, column_name string, lo double, hi double")
+        width = (F.col("hi") - F.col("lo")) / F.lit(buckets)
+        bucket = F.least(F.floor((F.col("value") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int")
+        # One row per open bracket and bucket: bounded by brackets × buckets.
+        counted = (long.join(F.broadcast(table), "column_name")
+                   .where(F.col("value").between(F.col("lo"), F.col("hi")))
+                   .groupBy("bid", bucket.alias("bucket"))
+                   .agg(F.count(F.lit(1)).alias("cnt"), F.min("value").alias("vmin"),
+                        F.max("value").alias("vmax"))
+                   .collect())
+        per_bracket: dict[int, list] = {}
+        for r in counted:
+            per_bracket.setdefault(r["bid"], []).append((r["bucket"], r["cnt"], r["vmin"], r["vmax"]))
+        index = {b: i for i, b in enumerate(open_brackets)}
+        for (c, pos), b in targets.items():
+            i = index.get((c, b[0], b[1]))
+            if i is None or b[3] <= max_values:
+                continue
+            seen = b[2]
+            for _, cnt, vmin, vmax in sorted(per_bracket.get(i, [])):
+                if pos < seen + cnt:
+                    targets[(c, pos)] = [vmin, vmax, seen, cnt]
+                    break
+                seen += cnt
+
+    done = {k: b[0] for k, b in targets.items() if b[0] == b[1]}
+    rest = {k: b for k, b in targets.items() if b[0] != b[1]}
+    if rest:
+        brackets = sorted({(c, b[0], b[1], b[2]) for (c, _), b in rest.items()})
+        bids = {br: i for i, br in enumerate(brackets)}
+        table = spark.createDataFrame(
+            [(i, c, float(lo), float(hi), int(below)) for (c, lo, hi, below), i in bids.items()],
+            "bid int, column_name string, lo double, hi double, below long")
+        want = spark.createDataFrame(
+            [(bids[(c, b[0], b[1], b[2])], c, int(pos)) for (c, pos), b in rest.items()],
+            "bid int, column_name string, pos long")
+        values = (long.join(F.broadcast(table), "column_name")
+                  .where(F.col("value").between(F.col("lo"), F.col("hi")))
+                  .groupBy("bid", "below", "value").agg(F.count(F.lit(1)).alias("cnt")))
+        w = Window.partitionBy("bid").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = values.withColumn("_end", F.col("below") + F.sum("cnt").over(w)).withColumn(
+            "_start", F.col("_end") - F.col("cnt"))
+        picked = (ranked.join(F.broadcast(want), "bid")
+                  .where((F.col("_start") <= F.col("pos")) & (F.col("pos") < F.col("_end")))
+                  .select("column_name", "pos", "value").collect())
+        for r in picked:
+            done[(r["column_name"], r["pos"])] = r["value"]
+    return done
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """Exact, linearly interpolated quantiles of each column.
 
     Returns one row per column: ``column_name``, ``n`` (non-null count) and one
@@ -50,103 +128,33 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     """
     spark = _session(df)
     clean = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
-    margin = 3.0 / accuracy
-    lows = [max(0.0, p - margin) for p in probs]
-    highs = [min(1.0, p + margin) for p in probs]
-
-    # Pass 1: counts and approximate brackets (one small row on the driver).
-    first = clean.agg(
-        *[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
-        *[F.percentile_approx(c, lows + highs, accuracy).alias(f"b_{i}") for i, c in enumerate(columns)],
-    ).first()
-
-    targets = []  # (column index, prob index, lower bound, upper bound, lo_idx, hi_idx, h)
-    for i, _ in enumerate(columns):
-        n = first[f"n_{i}"]
-        if not n:
-            continue
-        bounds = first[f"b_{i}"]
-        for j, p in enumerate(probs):
+    row = clean.agg(*[F.struct(F.count(c).alias("n"), F.min(c).alias("lo"), F.max(c).alias("hi")).alias(c)
+                      for c in columns]).first()
+    stats = {c: (row[c]["n"], row[c]["lo"], row[c]["hi"]) for c in columns}
+    wanted = {}
+    for c in columns:
+        n = stats[c][0]
+        if n:
+            wanted[c] = sorted({k for p in probs for k in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))})
+    values = exact_positions(clean, [c for c in columns if c in wanted], wanted, stats) if wanted else {}
+    out = []
+    for c in columns:
+        n = stats[c][0]
+        qs = []
+        for p in probs:
+            if not n:
+                qs.append(None)
+                continue
             h = p * (n - 1)
-            targets.append([i, j, bounds[j], bounds[len(probs) + j], math.floor(h), math.ceil(h), h])
-
-    # Pass 2: exact counts below and up to each bracket; widen any bracket the
-    # sketch got wrong (bounded number of rounds: the last is the full range).
-    while targets:
-        checks = clean.agg(*[
-            agg
-            for k, (i, _, lo, hi, _, _, _) in enumerate(targets)
-            for agg in (
-                F.count_if(F.col(columns[i]) < F.lit(lo)).alias(f"below_{k}"),
-                F.count_if(F.col(columns[i]) <= F.lit(hi)).alias(f"upto_{k}"),
-            )
-        ]).first()
-        redo = False
-        for k, t in enumerate(targets):
-            i, _, lo, hi, lo_idx, hi_idx, _ = t
-            if checks[f"below_{k}"] > lo_idx:
-                t[2] = -math.inf
-                redo = True
-            if checks[f"upto_{k}"] < hi_idx + 1:
-                t[3] = math.inf
-                redo = True
-            t.append(checks[f"below_{k}"])
-        if not redo:
-            break
-        targets = [t[:7] for t in targets]
-
+            lo_v, hi_v = values[(c, math.floor(h))], values[(c, math.ceil(h))]
+            qs.append(lo_v + (h - math.floor(h)) * (hi_v - lo_v))
+        out.append((c, int(n), *qs))
     schema = T.StructType([
         T.StructField("column_name", T.StringType()),
         T.StructField("n", T.LongType()),
         *[T.StructField(f"q{j}", T.DoubleType()) for j in range(len(probs))],
     ])
-    counts = spark.createDataFrame(
-        [(c, int(first[f"n_{i}"])) for i, c in enumerate(columns)],
-        "column_name string, n long",
-    )
-    if not targets:
-        return counts.select(
-            "column_name", "n", *[F.lit(None).cast("double").alias(f"q{j}") for j in range(len(probs))]
-        ).select([f.name for f in schema.fields])
-
-    # Pass 3: rank the values inside each bracket and read the two neighbours.
-    bracket_rows = [
-        (columns[i], j, float(lo), float(hi), int(lo_idx), int(hi_idx), float(h), int(below))
-        for (i, j, lo, hi, lo_idx, hi_idx, h, below) in targets
-    ]
-    brackets = spark.createDataFrame(
-        bracket_rows,
-        "column_name string, prob int, lo double, hi double, lo_idx long, hi_idx long, h double, below long",
-    )
-    inside_any = {
-        c: F.lit(False) for c in columns
-    }
-    for (i, _, lo, hi, *_rest) in targets:
-        c = columns[i]
-        inside_any[c] = inside_any[c] | F.col(c).between(F.lit(lo), F.lit(hi))
-    narrowed = clean.select(*[F.when(inside_any[c], F.col(c)).alias(c) for c in columns])
-    values = to_long(narrowed, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    # The bracket table has one row per column and probability.
-    in_bracket = values.join(F.broadcast(brackets), "column_name").where(
-        F.col("value").between(F.col("lo"), F.col("hi"))
-    )
-    w = Window.partitionBy("column_name", "prob").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = in_bracket.withColumn("_end", F.col("below") + F.sum("cnt").over(w)).withColumn(
-        "_start", F.col("_end") - F.col("cnt"))
-    picked = ranked.groupBy("column_name", "prob", "h", "lo_idx", "hi_idx").agg(
-        F.max(F.when((F.col("_start") <= F.col("lo_idx")) & (F.col("lo_idx") < F.col("_end")),
-                     F.col("value"))).alias("v_lo"),
-        F.max(F.when((F.col("_start") <= F.col("hi_idx")) & (F.col("hi_idx") < F.col("_end")),
-                     F.col("value"))).alias("v_hi"),
-    ).select(
-        "column_name", "prob",
-        (F.col("v_lo") + (F.col("h") - F.col("lo_idx")) * (F.col("v_hi") - F.col("v_lo"))).alias("q"),
-    )
-    wide = picked.groupBy("column_name").pivot("prob", list(range(len(probs)))).agg(F.first("q"))
-    for j in range(len(probs)):
-        wide = wide.withColumnRenamed(str(j), f"q{j}")
-    return counts.join(wide, "column_name", "left").select([f.name for f in schema.fields])
+    return spark.createDataFrame(out, schema)
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],

@@ -31,8 +31,8 @@ from strata.functions import (
 from strata.operators.dedup import keep_first
 from strata.operators.joins import lookup_join
 from strata.operators.ordinals import file_order_row_id, first_appearance_key
-from strata.operators.quality import count_report, flag_iqr_outliers, flag_rule, reason_without_delay
-from strata.sources.layers import read_layer, write_csv_report, write_layer
+from strata.operators.quality import flag_iqr_outliers, flag_rule, reason_without_delay
+from strata.sources.layers import read_layer, write_csv_report, write_layer, write_layer_counted
 from strata.session import join_path
 
 # The ten numeric measures of a logistics event.
@@ -135,15 +135,17 @@ def build_silver(bronze: DataFrame, bronze_rows: int | None = None) -> SilverRes
     flagged, fences = flag_iqr_outliers(kept, MEASURES, OUTLIER_PREFIX)
     if bronze_rows is None:
         bronze_rows = bronze.count()
-    report = quality_report(flagged, bronze_rows - kept.count())
+    report = quality_report(flagged, bronze_rows)
     return SilverResult(flagged, report, fences)
 
 
-def quality_report(silver: DataFrame, duplicates: int) -> DataFrame:
-    """``(check, count)``: duplicates removed, rule mismatches, unparseable
-    timestamps, nulls and outliers per measure, nulls per text attribute."""
-    checks = [(
-        "delay_reason_rule_mismatches", F.col(RULE_FLAG)),
+def quality_report(silver: DataFrame, bronze_rows: int) -> DataFrame:
+    """``(check, count)``: duplicates removed (bronze rows minus silver rows),
+    rule mismatches, unparseable timestamps, nulls and outliers per measure,
+    nulls per text attribute; one aggregate pass over silver."""
+    checks = [
+        ("duplicates_removed", None),
+        ("delay_reason_rule_mismatches", F.col(RULE_FLAG)),
         ("timestamp_unparseable", F.col("Timestamp").isNull()),
     ]
     for c in MEASURES:
@@ -153,7 +155,14 @@ def quality_report(silver: DataFrame, duplicates: int) -> DataFrame:
     for c in CATEGORICAL:
         if c in silver.columns:
             checks.append((f"nulls_{c}", F.col(c).isNull()))
-    return count_report(silver, checks, fixed=[("duplicates_removed", duplicates)])
+    counts = [
+        (F.lit(bronze_rows) - F.count(F.lit(1))) if cond is None else F.count_if(cond)
+        for _, cond in checks
+    ]
+    return silver.agg(F.array(*[
+        F.struct(F.lit(name).alias("check"), cnt.cast("long").alias("count"))
+        for (name, _), cnt in zip(checks, counts)
+    ]).alias("_a")).select(F.explode("_a").alias("_r")).select("_r.*")
 
 
 # ---------------------------------------------------------------- gold
@@ -172,18 +181,22 @@ def build_dimensions(silver: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def build_fact(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def build_fact(silver: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str, int] | None = None) -> DataFrame:
     """One row per silver row: natural values swapped for the five surrogate keys.
 
     A null natural value gives a null key and the row stays; the delay pair
-    matches null to null, so its key is never null.
+    matches null to null, so its key is never null. ``dim_rows`` (row counts
+    of the dimensions, when known) lets small dimensions be broadcast.
     """
+    n = dim_rows or {}
     f = silver.select("_row_id", "Timestamp", *CATEGORICAL, "Logistics_Delay", *MEASURES)
-    f = lookup_join(f, dims["dim_tiempo"].select("Timestamp", "time_id"), ["Timestamp"])
-    f = lookup_join(f, dims["dim_activo"], ["Asset_ID"])
-    f = lookup_join(f, dims["dim_estado_envio"], ["Shipment_Status"])
-    f = lookup_join(f, dims["dim_trafico"], ["Traffic_Status"])
-    f = lookup_join(f, dims["dim_demora"], ["Logistics_Delay", "Logistics_Delay_Reason"], null_safe=True)
+    f = lookup_join(f, dims["dim_tiempo"].select("Timestamp", "time_id"), ["Timestamp"],
+                    dim_rows=n.get("dim_tiempo"))
+    f = lookup_join(f, dims["dim_activo"], ["Asset_ID"], dim_rows=n.get("dim_activo"))
+    f = lookup_join(f, dims["dim_estado_envio"], ["Shipment_Status"], dim_rows=n.get("dim_estado_envio"))
+    f = lookup_join(f, dims["dim_trafico"], ["Traffic_Status"], dim_rows=n.get("dim_trafico"))
+    f = lookup_join(f, dims["dim_demora"], ["Logistics_Delay", "Logistics_Delay_Reason"], null_safe=True,
+                    dim_rows=n.get("dim_demora"))
     return f.select(*FACT_KEYS, *MEASURES)
 
 
@@ -217,17 +230,20 @@ def run_bronze(rows: DataFrame, paths: LayerPaths, run_at: str | None = None) ->
     return paths.bronze
 
 
-def run_silver(spark: SparkSession, paths: LayerPaths) -> str:
-    """Read bronze, write silver and its quality report (CSV with a header)."""
+def run_silver(spark: SparkSession, paths: LayerPaths) -> int:
+    """Read bronze, write silver and its quality report (CSV with a header).
+
+    Returns the number of silver rows written.
+    """
     bronze = read_layer(spark, paths.bronze, "bronze")
     result = build_silver(bronze)
     try:
-        write_layer(result.silver, paths.silver)
+        written = write_layer_counted(result.silver, paths.silver)
         report = spark.createDataFrame(result.report.collect(), result.report.schema)
         write_csv_report(report, paths.dq_report)
     finally:
         result.silver.unpersist()
-    return paths.silver
+    return written
 
 
 def read_dq_report(spark: SparkSession, paths: LayerPaths) -> DataFrame:
@@ -239,12 +255,10 @@ def run_gold(spark: SparkSession, paths: LayerPaths) -> DataFrame:
     """Write the five dimensions, then the fact built from the dimensions as
     written; returns ``(table_name, rows)`` of the stored tables."""
     silver = read_layer(spark, paths.silver, "silver")
-    for name, dim in build_dimensions(silver).items():
-        write_layer(dim, paths.gold(name))
+    rows = {name: write_layer_counted(dim, paths.gold(name)) for name, dim in build_dimensions(silver).items()}
     stored = {name: spark.read.parquet(paths.gold(name)) for name in DIMENSIONS}
-    write_layer(build_fact(silver, stored), paths.gold(FACT))
-    rows = [(name, spark.read.parquet(paths.gold(name)).count()) for name in [*DIMENSIONS, FACT]]
-    return spark.createDataFrame(rows, "table_name string, rows long")
+    rows[FACT] = write_layer_counted(build_fact(silver, stored, rows), paths.gold(FACT))
+    return spark.createDataFrame([(n, rows[n]) for n in [*DIMENSIONS, FACT]], "table_name string, rows long")
 
 
 def run_all(spark: SparkSession, rows: DataFrame, paths: LayerPaths, run_at: str | None = None) -> DataFrame:
@@ -253,12 +267,12 @@ def run_all(spark: SparkSession, rows: DataFrame, paths: LayerPaths, run_at: str
     Returns ``(layer, table_name, rows)`` for every written table. An error
     stops the run and leaves the layers written before it in place.
     """
-    run_bronze(rows, paths, run_at)
-    run_silver(spark, paths)
+    bronze_rows = write_layer_counted(build_bronze(rows, run_at or utc_now_iso()), paths.bronze)
+    silver_rows = run_silver(spark, paths)
     gold = run_gold(spark, paths).collect()
     counts = [
-        ("bronze", "bronze", spark.read.parquet(paths.bronze).count()),
-        ("silver", "silver", spark.read.parquet(paths.silver).count()),
+        ("bronze", "bronze", bronze_rows),
+        ("silver", "silver", silver_rows),
         ("silver", "dq_report", read_dq_report(spark, paths).count()),
         *[("gold", r["table_name"], r["rows"]) for r in gold],
     ]

@@ -20,7 +20,7 @@ from strata.operators.joins import lookup_join
 from strata.operators.ordinals import first_appearance_key
 from strata.operators.quality import orphan_count, repeated_keys
 from strata.session import join_path, shared_root
-from strata.sources.layers import layer_counts, write_layer
+from strata.sources.layers import write_layer, write_layer_counted
 from strata.sources.tables import fingerprint, read_table
 
 SALES = "pharmacy_sales"
@@ -96,10 +96,9 @@ def snowflake_tables(sales: DataFrame, products: DataFrame, branches: DataFrame)
 
 
 def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write tables in the given order and report each stored table's rows."""
-    for name, df in tables.items():
-        write_layer(df, join_path(root, name))
-    return layer_counts(spark, [("", n, join_path(root, n)) for n in tables]).select("table_name", "rows")
+    """Write tables in the given order and report each one's written rows."""
+    rows = [(name, write_layer_counted(df, join_path(root, name))) for name, df in tables.items()]
+    return spark.createDataFrame(rows, "table_name string, rows long")
 
 
 def flatten_snowflake(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from strata.sources.tables import MissingInputError
@@ -16,6 +19,17 @@ def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def write_layer_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """Write a table like ``write_layer`` and return how many rows were written.
+
+    The count is gathered by the write job itself (an observed metric), so no
+    second pass over the data is needed.
+    """
+    seen = Observation(f"rows_{uuid.uuid4().hex}")
+    write_layer(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, partition_by)
+    return int(seen.get["rows"])
+
+
 def read_layer(spark: SparkSession, path: str, produced_by: str) -> DataFrame:
     """Read a layer written by an earlier step.
 

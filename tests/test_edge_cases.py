@@ -111,3 +111,16 @@ def test_quantiles_correlation_and_histogram(spark):
     h = histogram(spark.createDataFrame([(0.0,), (1.0,), (30.0,)], "x double"), ["x"], 30).collect()
     counts = {r["bin"]: r["count"] for r in h}
     assert len(h) == 30 and counts[0] == 1 and counts[1] == 1 and counts[29] == 1 and sum(counts.values()) == 3
+
+
+def test_exact_selection_matches_sorting_through_many_passes(spark):
+    import random
+
+    from strata.operators.stats import exact_positions
+    rng = random.Random(7)
+    vals = [(rng.choice([1.0, 2.0, 2.0, 5.5, None]) if i % 3 else rng.gauss(0, 1),) for i in range(5000)]
+    df = spark.createDataFrame(vals, "x double")
+    xs = sorted(v for (v,) in vals if v is not None)
+    wanted = list(range(0, len(xs), 37)) + [len(xs) - 1]
+    got = exact_positions(df, ["x"], {"x": wanted}, {"x": (len(xs), xs[0], xs[-1])}, max_values=40, buckets=8)
+    assert {pos: got[("x", pos)] for pos in wanted} == {pos: xs[pos] for pos in wanted}
