@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -247,21 +246,31 @@ def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are present.
 
     Null when fewer than two such rows exist or a column is constant over
-    them; the diagonal is 1 wherever defined. One aggregate pass.
+    them; the diagonal is 1 wherever defined. Each row is expanded into one
+    entry per unordered pair and aggregated by pair (map-side combined, so
+    the shuffle carries one partial per pair and task).
     """
+    spark = _session(df)
     xs = {c: nan_to_null(F.col(c).cast("double")) for c in columns}
-    entries = []
-    for a, b in combinations(columns, 2):
-        xa = F.when(xs[b].isNotNull(), xs[a])
-        xb = F.when(xs[a].isNotNull(), xs[b])
-        r = F.try_divide(F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb))
-        entries.append(F.struct(F.lit(a).alias("col_x"), F.lit(b).alias("col_y"), r.alias("corr")))
-        entries.append(F.struct(F.lit(b).alias("col_x"), F.lit(a).alias("col_y"), r.alias("corr")))
-    for c in columns:
-        defined = (F.count(xs[c]) >= 2) & (F.stddev_samp(xs[c]) > 0)
-        entries.append(F.struct(F.lit(c).alias("col_x"), F.lit(c).alias("col_y"),
-                                F.when(defined, F.lit(1.0)).alias("corr")))
-    return df.agg(F.array(*entries).alias("_a")).select(F.explode("_a").alias("_r")).select("_r.*")
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(a).alias("col_x"), F.lit(b).alias("col_y"),
+                 F.when(xs[b].isNotNull(), xs[a]).alias("x"), F.when(xs[a].isNotNull(), xs[b]).alias("y"))
+        for a, b in pairs
+    ]))
+    per_pair = (df.select(entries.alias("_e")).select("_e.*")
+                .groupBy("col_x", "col_y")
+                .agg(F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y")).alias("corr")))
+    # Every ordered pair appears, even without data: len(columns)² rows.
+    grid = spark.createDataFrame([(a, b, a if i <= j else b, b if i <= j else a)
+                                  for i, a in enumerate(columns) for j, b in enumerate(columns)],
+                                 "col_x string, col_y string, _px string, _py string")
+    joined = grid.join(per_pair.withColumnRenamed("col_x", "_px").withColumnRenamed("col_y", "_py"),
+                       ["_px", "_py"], "left")
+    return joined.select(
+        "col_x", "col_y",
+        F.when(F.col("col_x") == F.col("col_y"), F.when(F.col("corr").isNotNull(), F.lit(1.0)))
+        .otherwise(F.col("corr")).alias("corr"))
 
 
 def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
