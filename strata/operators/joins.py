@@ -49,8 +49,11 @@ def lookup_join(
         cond = reduce(lambda a, b: a & b, [fact[k].eqNullSafe(r[f"_dim_{k}"]) for k in keys])
         return fact.join(r, cond, "left").drop(*[f"_dim_{k}" for k in keys])
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    # Hash only a row id when there is one, so the salt does not force every
+    # column of the fact to be read.
+    spread = [c for c in ("_row_id",) if c in fact.columns] or list(fact.columns)
     salt = F.when(present, F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(NULL_KEY_SPREAD)))
+        F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(NULL_KEY_SPREAD)))
     salted = fact.withColumn("_null_salt", salt)
     return salted.join(dim.withColumn("_null_salt", F.lit(0).cast("long")), [*keys, "_null_salt"], "left") \
         .drop("_null_salt")
