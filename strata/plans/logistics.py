@@ -353,3 +353,28 @@ def landing_first_file_ingest(spark: SparkSession, tables_dir: str, run_at: str
 def landing_folder_ingest(spark: SparkSession, tables_dir: str, run_at: str = DEFAULT_RUN_AT) -> DataFrame:
     """Parse every landing CSV file into one typed bronze table with a folder-wide row id."""
     return _landing_bronze(spark, tables_dir, False, run_at)
+
+
+# ------------------------------------------------------------ arrival lateness
+
+# Landing files are named logistics_YYYYMMDD_NNN.csv after their arrival day.
+LANDING_DATE_PATTERN = r"_(\d{8})_\d+\.csv$"
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event month: silver events, how many landed after their event day, and by how much.
+
+    The arrival day comes from the landing file name. This sizes the
+    lateness a streaming job must accept (events counted in their own month).
+    """
+    s = silver_rows(spark, tables_dir).where(F.col("Timestamp").isNotNull())
+    landed = F.to_date(F.regexp_extract("_source_file", LANDING_DATE_PATTERN, 1), "yyyyMMdd")
+    days = F.datediff(landed, F.to_date("Timestamp"))
+    late = days > 0
+    return s.groupBy(F.year("Timestamp").alias("year"), F.month("Timestamp").alias("month")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(late).alias("late_events"),
+        (F.count_if(late) / F.count(F.lit(1))).alias("late_share"),
+        F.avg(F.when(late, days)).alias("avg_days_late"),
+        F.max(F.when(late, days)).alias("max_days_late"),
+    )

@@ -367,3 +367,15 @@ v AS (
 SELECT column_name, value, count(*) AS count,
   CAST(row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) AS INTEGER) AS rank
 FROM v WHERE value IS NOT NULL GROUP BY column_name, value"""
+
+LATE_ARRIVAL_PROFILE = "WITH " + SILVER_CTES + """,
+d AS (
+  SELECT "Timestamp",
+    date_diff('day', CAST("Timestamp" AS DATE),
+              CAST(strptime(regexp_extract(_source_file, '_([0-9]{8})_[0-9]+\\.csv$', 1), '%Y%m%d') AS DATE)) AS days
+  FROM silver WHERE "Timestamp" IS NOT NULL
+)
+SELECT CAST(year("Timestamp") AS INTEGER) AS year, CAST(month("Timestamp") AS INTEGER) AS month,
+  count(*) AS events, count_if(days > 0) AS late_events, count_if(days > 0) / count(*) AS late_share,
+  avg(days) FILTER (WHERE days > 0) AS avg_days_late, max(days) FILTER (WHERE days > 0) AS max_days_late
+FROM d GROUP BY 1, 2"""

@@ -13,7 +13,7 @@ numbering.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup_join
@@ -202,3 +202,18 @@ def pharmacy_fk_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def branch_product_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units per product type within each branch and year, with the type's share.
+
+    Sales are summed per (branch, product, year) before the catalogue lookup;
+    the share divides by the branch-year total over the small grouped table.
+    """
+    sales, products, _ = _read(spark, tables_dir)
+    per = sales.groupBy("id_sucursal", "id_producto", F.year("fecha_venta").alias("anio")).agg(
+        F.sum("unidades").alias("unidades"))
+    typed = lookup_join(per, products.select("id_producto", "tipo"), ["id_producto"])
+    mix = typed.groupBy("id_sucursal", "anio", "tipo").agg(F.sum("unidades").cast("long").alias("unidades"))
+    total = F.sum("unidades").over(Window.partitionBy("id_sucursal", "anio"))
+    return mix.withColumn("unit_share", F.try_divide(F.col("unidades"), total).cast("double"))

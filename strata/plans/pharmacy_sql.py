@@ -73,3 +73,15 @@ UNION ALL SELECT 'duplicate_product_ids', count(*) FROM
   (SELECT id_producto FROM pharmacy_products GROUP BY 1 HAVING count(*) > 1)
 UNION ALL SELECT 'duplicate_branch_ids', count(*) FROM
   (SELECT id_sucursal FROM pharmacy_branches GROUP BY 1 HAVING count(*) > 1)"""
+
+BRANCH_PRODUCT_MIX = """
+WITH mix AS (
+  SELECT s.id_sucursal, CAST(year(s.fecha_venta) AS INTEGER) AS anio, p.tipo,
+    CAST(sum(s.unidades) AS BIGINT) AS unidades
+  FROM pharmacy_sales s LEFT JOIN pharmacy_products p USING (id_producto)
+  GROUP BY 1, 2, 3
+)
+SELECT id_sucursal, anio, tipo, unidades,
+  CASE WHEN sum(unidades) OVER (PARTITION BY id_sucursal, anio) <> 0
+       THEN unidades / sum(unidades) OVER (PARTITION BY id_sucursal, anio) END AS unit_share
+FROM mix"""

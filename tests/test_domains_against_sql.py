@@ -36,6 +36,7 @@ CASES = [
     (pharmacy.sales_rollup_branch_period, pharmacy_sql.SALES_ROLLUP_BRANCH_PERIOD),
     (pharmacy.sales_by_classification, pharmacy_sql.SALES_BY_CLASSIFICATION),
     (pharmacy.pharmacy_fk_check, pharmacy_sql.PHARMACY_FK_CHECK),
+    (pharmacy.branch_product_mix, pharmacy_sql.BRANCH_PRODUCT_MIX),
 ]
 
 

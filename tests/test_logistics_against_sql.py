@@ -40,6 +40,7 @@ CASES = [
     (L.waiting_time_outliers, Q.WAITING_TIME_OUTLIERS),
     (L.top_waiting_outliers, Q.TOP_WAITING_OUTLIERS),
     (L.shipment_value_counts, Q.SHIPMENT_VALUE_COUNTS),
+    (L.late_arrival_profile, Q.LATE_ARRIVAL_PROFILE),
 ]
 
 
