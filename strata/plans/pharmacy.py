@@ -147,13 +147,28 @@ def pharmacy_snowflake_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten_snowflake(spark, root)
 
 
+# Calendar columns of each reporting grain.
+GRAIN_PARTS = {
+    "month": ["anio", "trimestre", "mes"],
+    "quarter": ["anio", "trimestre"],
+    "year": ["anio"],
+}
+
+
+def sales_by_branch_period(sales: DataFrame, branches: DataFrame, grain: str = "month") -> DataFrame:
+    """Units and amount per branch at one grain (month, quarter or year); returns subtract."""
+    parts = {"anio": F.year("fecha_venta"), "trimestre": F.quarter("fecha_venta"), "mes": F.month("fecha_venta")}
+    keys = GRAIN_PARTS[grain]
+    per = sales.groupBy("id_sucursal", *[parts[k].alias(k) for k in keys]).agg(
+        F.sum("unidades").cast("long").alias("unidades"), F.sum("monto_vendido").cast(AMOUNT).alias("monto_vendido"))
+    named = lookup_join(per, branches.select("id_sucursal", "nombre_sucursal"), ["id_sucursal"])
+    return named.select("id_sucursal", "nombre_sucursal", *keys, "unidades", "monto_vendido")
+
+
 def units_by_branch_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units and amount per branch and month (returns subtract)."""
     sales, _, branches = _read(spark, tables_dir)
-    per = sales.groupBy("id_sucursal", F.year("fecha_venta").alias("anio"), F.month("fecha_venta").alias("mes")).agg(
-        F.sum("unidades").cast("long").alias("unidades"), F.sum("monto_vendido").cast(AMOUNT).alias("monto_vendido"))
-    named = lookup_join(per, branches.select("id_sucursal", "nombre_sucursal"), ["id_sucursal"])
-    return named.select("id_sucursal", "nombre_sucursal", "anio", "mes", "unidades", "monto_vendido")
+    return sales_by_branch_period(sales, branches, "month").drop("trimestre")
 
 
 def sales_rollup_branch_period(spark: SparkSession, tables_dir: str) -> DataFrame:

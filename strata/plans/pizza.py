@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import combine_date_time, parse_dayfirst_date
 from strata.operators.ordinals import BUCKET_SIZE, number_rows, position_by
+from strata.operators.relational import recode_values, top_k
 from strata.operators.stats import (
     boxplot_stats,
     column_profile,
@@ -51,10 +52,7 @@ def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def relabel_sizes(col):
     """Size codes to labels; any other value, null included, stays."""
-    expr = F
-    for code, label in SIZE_LABELS.items():
-        expr = expr.when(col == F.lit(code), F.lit(label))
-    return expr.otherwise(col)
+    return recode_values(col, SIZE_LABELS)
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
@@ -75,7 +73,7 @@ def total_price_outliers(raw: DataFrame) -> DataFrame:
 def top_by_total_price(rows: DataFrame, k: int = 5) -> DataFrame:
     """The k rows with the largest total price, ties by smaller pizza id, ranked 1..k."""
     order = [F.col("total_price").desc(), F.col("pizza_id").asc()]
-    top = rows.orderBy(*order).limit(k)
+    top = top_k(rows, order, k)
     return position_by(top, order, "rank").select("rank", *rows.columns)
 
 
