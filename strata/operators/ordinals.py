@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.dedup import keep_first
+
 # Rows numbered inside one task when building positions.
 BUCKET_SIZE = 1 << 20
 # Copies of one row generated inside one task when re-expanding repeated rows.
@@ -99,8 +101,9 @@ def number_rows(
         counts.withColumns(buckets), order, list(buckets), "_start", "_copies", bucket_order
     ).select(*group, "_start", "_copies")
 
-    firsts = df.groupBy(*group).agg(*[F.any_value(c).alias(c) for c in data_cols]) if data_cols \
-        else df.select(*group).distinct()
+    # One representative per group of copies; planned as a group limit, so each
+    # task forwards at most one copy per group across the shuffle.
+    firsts = keep_first(df, group, group) if data_cols else df.select(*group).distinct()
     placed = join_null_safe(firsts, starts, group)
 
     few = placed.where(F.col("_copies") <= copies_per_task).withColumn(
