@@ -30,9 +30,12 @@ def parse_dayfirst_date(col: Column, strict: bool = True) -> Column:
     instead of silently becoming null.
     """
     text = F.replace(col, F.lit("-"), F.lit("/"))
-    if strict:
-        return F.to_date(text, "d/M/yyyy")
-    return F.try_to_date(text, "d/M/yyyy")
+    parsed = F.try_to_date(text, "d/M/yyyy")
+    if not strict:
+        return parsed
+    # Fails the job whatever the session's ANSI setting is.
+    failure = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("Unparseable day-first date: "), col)))
+    return F.coalesce(parsed, failure.cast("date"))
 
 
 def combine_date_time(date_col: Column, time_col: Column) -> Column:

@@ -124,3 +124,16 @@ def test_exact_selection_matches_sorting_through_many_passes(spark):
     wanted = list(range(0, len(xs), 37)) + [len(xs) - 1]
     got = exact_positions(df, ["x"], {"x": wanted}, {"x": (len(xs), xs[0], xs[-1])}, max_values=40, buckets=8)
     assert {pos: got[("x", pos)] for pos in wanted} == {pos: xs[pos] for pos in wanted}
+
+
+def test_strict_dates_fail_in_either_ansi_mode(spark):
+    import pytest
+    bad = spark.createDataFrame([("1/2/2015",), ("31/02/2015",)], "d string")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            with pytest.raises(Exception, match="Unparseable day-first date"):
+                bad.select(parse_dayfirst_date(F.col("d"))).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
