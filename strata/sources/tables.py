@@ -26,13 +26,31 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _code_identity() -> str:
+    """Digest of this package's source, so layers built by other code are not reused."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for f in sorted(files):
+            if f.endswith(".py"):
+                with open(os.path.join(folder, f), "rb") as fh:
+                    h.update(f.encode())
+                    h.update(fh.read())
+    return h.hexdigest()
+
+
+CODE_IDENTITY = _code_identity()
+
+
 def fingerprint(tables_dir: str, names: list[str]) -> str:
-    """Short identity of a set of input tables (path, size, modification time).
+    """Short identity of a set of input tables (path, size, modification time)
+    and of the code that derives layers from them.
 
-    Published layers are stored under this identity, so a change of input
-    never reuses layers built from older data.
+    Published layers are stored under this identity, so a change of input or
+    of the library never reuses layers built from older data or code.
     """
     h = hashlib.sha1()
+    h.update(CODE_IDENTITY.encode())
     for n in sorted(names):
         p = table_path(tables_dir, n)
         h.update(p.encode())
