@@ -237,3 +237,17 @@ def reason_mismatch_by_asset(star: Star) -> DataFrame:
         mism.alias("reason_mismatch_events"),
         (mism / F.count(F.lit(1))).alias("mismatch_share"),
     )
+
+
+def asset_daily_activity(star: Star) -> DataFrame:
+    """Events, mean utilization and mean waiting time per truck and event day.
+
+    Events without a truck or without a time are left out.
+    """
+    known = star.fact.where(F.col("asset_key").isNotNull() & F.col("time_id").isNotNull())
+    ev = Star(known, star.dims).events(["date", "Asset_ID"])
+    return ev.groupBy("Asset_ID", "date").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.avg("Asset_Utilization").alias("avg_utilization"),
+        F.avg("Waiting_Time").alias("avg_wait"),
+    )

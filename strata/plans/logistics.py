@@ -378,3 +378,8 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg(F.when(late, days)).alias("avg_days_late"),
         F.max(F.when(late, days)).alias("max_days_late"),
     )
+
+
+def asset_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, mean utilization and mean waiting time per truck and event day."""
+    return dash.asset_daily_activity(star(spark, tables_dir))

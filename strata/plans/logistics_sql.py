@@ -379,3 +379,8 @@ SELECT CAST(year("Timestamp") AS INTEGER) AS year, CAST(month("Timestamp") AS IN
   count(*) AS events, count_if(days > 0) AS late_events, count_if(days > 0) / count(*) AS late_share,
   avg(days) FILTER (WHERE days > 0) AS avg_days_late, max(days) FILTER (WHERE days > 0) AS max_days_late
 FROM d GROUP BY 1, 2"""
+
+ASSET_DAILY_ACTIVITY = "WITH " + GOLD_CTES + """,
+dated AS (SELECT e.*, t.date FROM events e JOIN dim_tiempo t USING (time_id))
+SELECT Asset_ID, date, count(*) AS events, avg(Asset_Utilization) AS avg_utilization, avg(Waiting_Time) AS avg_wait
+FROM dated WHERE asset_key IS NOT NULL GROUP BY Asset_ID, date"""

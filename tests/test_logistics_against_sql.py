@@ -41,6 +41,7 @@ CASES = [
     (L.top_waiting_outliers, Q.TOP_WAITING_OUTLIERS),
     (L.shipment_value_counts, Q.SHIPMENT_VALUE_COUNTS),
     (L.late_arrival_profile, Q.LATE_ARRIVAL_PROFILE),
+    (L.asset_daily_activity, Q.ASSET_DAILY_ACTIVITY),
 ]
 
 
