@@ -17,8 +17,3 @@ def keep_first(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str]
     """
     w = Window.partitionBy(*key_cols).orderBy(*order_cols)
     return df.withColumn("_keep_rank", F.row_number().over(w)).where("_keep_rank = 1").drop("_keep_rank")
-
-
-def duplicates_removed(before: DataFrame, after: DataFrame) -> int:
-    """Row count difference between a table and its deduplicated form."""
-    return before.count() - after.count()

@@ -15,11 +15,6 @@ BROADCAST_MAX_ROWS = 1_000_000
 NULL_KEY_SPREAD = 256
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def lookup_join(
     fact: DataFrame,
     dim: DataFrame,

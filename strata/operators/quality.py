@@ -35,20 +35,6 @@ def flag_iqr_outliers(df: DataFrame, columns: Sequence[str], prefix: str = "_dq_
     return df.withColumns(flags), fences
 
 
-def count_report(df: DataFrame, checks: Sequence[tuple[str, Column]],
-                 fixed: Sequence[tuple[str, int]] = ()) -> DataFrame:
-    """A long ``(check, count)`` table: fixed counts first, then one aggregate pass."""
-    spark = df.sparkSession
-    head = spark.createDataFrame([(n, int(v)) for n, v in fixed], "check string, count long")
-    if not checks:
-        return head
-    tail = df.agg(F.array(*[
-        F.struct(F.lit(name).alias("check"), F.count_if(cond).cast("long").alias("count"))
-        for name, cond in checks
-    ]).alias("_a")).select(F.explode("_a").alias("_r")).select("_r.*")
-    return head.unionByName(tail)
-
-
 def orphan_count(fact: DataFrame, key: str, dim: DataFrame, dim_key: str | None = None) -> DataFrame:
     """Fact rows whose non-null key is absent from the dimension, as a one-row count."""
     dim_key = dim_key or key

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from strata.operators.joins import lookup_join
 from strata.operators.ordinals import first_appearance_key
 from strata.operators.quality import orphan_count, repeated_keys
+from strata.operators.relational import distinct_values
 from strata.session import join_path, shared_root
 from strata.sources.layers import write_layer, write_layer_counted
 from strata.sources.tables import fingerprint, read_table
@@ -47,7 +48,7 @@ def date_key(ts: Column) -> Column:
 
 def dim_fecha(sales: DataFrame) -> DataFrame:
     """One row per distinct sale date with month, quarter and year."""
-    dates = sales.select(F.to_date("fecha_venta").alias("fecha")).distinct()
+    dates = distinct_values(sales.select(F.to_date("fecha_venta").alias("fecha")), ["fecha"])
     return dates.select(
         date_key(F.col("fecha")).alias("id_fecha"), "fecha",
         F.month("fecha").alias("mes"), F.quarter("fecha").alias("trimestre"), F.year("fecha").alias("anio"))

@@ -53,12 +53,3 @@ def write_csv_report(df: DataFrame, path: str) -> None:
     check), which is why a single output task is fine.
     """
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-
-
-def layer_counts(spark: SparkSession, tables: list[tuple[str, str, str]]) -> DataFrame:
-    """``(layer, table_name, rows)`` for written tables given as (layer, name, path).
-
-    Each count reads the written files, so it reports what is stored.
-    """
-    rows = [(layer, name, spark.read.parquet(path).count()) for layer, name, path in tables]
-    return spark.createDataFrame(rows, "layer string, table_name string, rows long")

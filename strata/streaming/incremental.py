@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.operators.ordinals import file_order_row_id, join_null_safe
-from strata.plans.medallion import EVENT_GRAIN, MEASURES, RULE_FLAG, convert_types, deduplicate, flag_delay_reason
+from strata.plans.medallion import EVENT_GRAIN, RULE_FLAG, convert_types, deduplicate, flag_delay_reason
 from strata.session import join_path
 from strata.sources.storage import path_exists
 from strata.streaming.sources import landed_rows
@@ -114,4 +114,4 @@ def start_silver_merge(
     return writer.start()
 
 
-__all__ = ["MEASURES", "SilverMerge", "start_silver_merge"]
+__all__ = ["SilverMerge", "start_silver_merge"]
