@@ -96,33 +96,6 @@ def exact_positions(df: DataFrame, columns: Sequence[str], wanted: dict[str, lis
 
     done = {k: b[0] for k, b in targets.items() if b[0] == b[1]}
     rest = {k: b for k, b in targets.items() if b[0] != b[1]}
-    per_column = {}
-    for (c, _), b in rest.items():
-        per_column.setdefault(c, set()).add((b[0], b[1], b[2]))
-    if rest and all(len(v) == 1 for v in per_column.values()):
-        # One bracket per column: brackets and wanted positions are literal
-        # conditions, so ranking needs one shuffle and no broadcast tables.
-        bounds = {c: next(iter(v)) for c, v in per_column.items()}
-        inside = F.lit(False)
-        for c, (lo, hi, _) in bounds.items():
-            inside = inside | ((F.col("column_name") == F.lit(c)) & F.col("value").between(F.lit(lo), F.lit(hi)))
-        below = F.lit(0).cast("long")
-        for c, (_, _, b) in bounds.items():
-            below = F.when(F.col("column_name") == F.lit(c), F.lit(int(b))).otherwise(below)
-        values = (long.where(inside).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
-                  .withColumn("below", below))
-        w = Window.partitionBy("column_name").orderBy("value").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        ranked = values.withColumn("_end", F.col("below") + F.sum("cnt").over(w)).withColumn(
-            "_start", F.col("_end") - F.col("cnt"))
-        hit = F.lit(False)
-        for (c, pos) in rest:
-            hit = hit | ((F.col("column_name") == F.lit(c)) & (F.col("_start") <= F.lit(pos)) & (F.lit(pos) < F.col("_end")))
-        for r in ranked.where(hit).select("column_name", "value", "_start", "_end").collect():
-            for (c, pos) in rest:
-                if c == r["column_name"] and r["_start"] <= pos < r["_end"]:
-                    done[(c, pos)] = r["value"]
-        return done
     if rest:
         brackets = sorted({(c, b[0], b[1], b[2]) for (c, _), b in rest.items()})
         bids = {br: i for i, br in enumerate(brackets)}
