@@ -89,9 +89,11 @@ def number_rows(
 
     Rows equal in ``copy_key`` must be identical copies; they get consecutive
     numbers. ``sort_cols`` are the other columns ``order`` and ``buckets``
-    read. Copies are collapsed by a map-side combined aggregate and expanded
-    again at the end; a group of copies holding a large share of all rows is
-    expanded in blocks spread over many tasks, never in one.
+    read. Copies are counted by a map-side combined aggregate over the key
+    columns, one representative per group is kept by a group limit, and the
+    copies are generated again at the end; a group of copies holding a large
+    share of all rows is generated in blocks spread over many tasks, never in
+    one.
     """
     group = list(dict.fromkeys([*copy_key, *sort_cols]))
     data_cols = [c for c in df.columns if c not in group]
