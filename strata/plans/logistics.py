@@ -383,3 +383,33 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def asset_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, mean utilization and mean waiting time per truck and event day."""
     return dash.asset_daily_activity(star(spark, tables_dir))
+
+
+def quality_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver quality checks counted per landing day, to see when bad data arrived.
+
+    Per arrival day (from the landing file name): bronze and silver rows, the
+    duplicates removed between them, rule mismatches, unparseable event times
+    and rows with at least one outlier flag.
+    """
+    paths = ensure_silver(spark, tables_dir)
+    day = F.to_date(F.regexp_extract("_source_file", LANDING_DATE_PATTERN, 1), "yyyyMMdd").alias("landing_date")
+    bronze = spark.read.parquet(paths.bronze).groupBy(day).agg(F.count(F.lit(1)).alias("bronze_rows"))
+    silver = spark.read.parquet(paths.silver)
+    any_outlier = F.lit(False)
+    for m in MEASURES:
+        any_outlier = any_outlier | F.col(f"_dq_outlier_{m}")
+    per_day = silver.groupBy(day).agg(
+        F.count(F.lit(1)).alias("silver_rows"),
+        F.count_if(F.col("_dq_delay_reason_mismatch")).alias("rule_mismatches"),
+        F.count_if(F.col("Timestamp").isNull()).alias("timestamp_unparseable"),
+        F.count_if(any_outlier).alias("outlier_rows"),
+    )
+    # Both sides hold one row per landing day.
+    joined = bronze.join(per_day, "landing_date", "left")
+    return joined.select(
+        "landing_date", "bronze_rows",
+        F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"),
+        (F.col("bronze_rows") - F.coalesce("silver_rows", F.lit(0))).alias("duplicates_removed"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ["rule_mismatches", "timestamp_unparseable", "outlier_rows"]],
+    )

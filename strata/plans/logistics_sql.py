@@ -384,3 +384,23 @@ ASSET_DAILY_ACTIVITY = "WITH " + GOLD_CTES + """,
 dated AS (SELECT e.*, t.date FROM events e JOIN dim_tiempo t USING (time_id))
 SELECT Asset_ID, date, count(*) AS events, avg(Asset_Utilization) AS avg_utilization, avg(Waiting_Time) AS avg_wait
 FROM dated WHERE asset_key IS NOT NULL GROUP BY Asset_ID, date"""
+
+QUALITY_BY_LANDING_DAY = "WITH " + SILVER_CTES + """,
+b AS (
+  SELECT CAST(strptime(regexp_extract(_source_file, '_([0-9]{8})_[0-9]+\\.csv$', 1), '%Y%m%d') AS DATE) AS landing_date,
+    count(*) AS bronze_rows
+  FROM bronze GROUP BY 1
+),
+s AS (
+  SELECT CAST(strptime(regexp_extract(_source_file, '_([0-9]{8})_[0-9]+\\.csv$', 1), '%Y%m%d') AS DATE) AS landing_date,
+    count(*) AS silver_rows,
+    count(*) FILTER (WHERE _dq_delay_reason_mismatch) AS rule_mismatches,
+    count(*) FILTER (WHERE "Timestamp" IS NULL) AS timestamp_unparseable,
+    count(*) FILTER (WHERE """ + " OR ".join(f"_dq_outlier_{m}" for m in _MEASURES) + """) AS outlier_rows
+  FROM silver GROUP BY 1
+)
+SELECT b.landing_date, bronze_rows, COALESCE(silver_rows, 0) AS silver_rows,
+  bronze_rows - COALESCE(silver_rows, 0) AS duplicates_removed,
+  COALESCE(rule_mismatches, 0) AS rule_mismatches, COALESCE(timestamp_unparseable, 0) AS timestamp_unparseable,
+  COALESCE(outlier_rows, 0) AS outlier_rows
+FROM b LEFT JOIN s USING (landing_date)"""

@@ -42,6 +42,7 @@ CASES = [
     (L.shipment_value_counts, Q.SHIPMENT_VALUE_COUNTS),
     (L.late_arrival_profile, Q.LATE_ARRIVAL_PROFILE),
     (L.asset_daily_activity, Q.ASSET_DAILY_ACTIVITY),
+    (L.quality_by_landing_day, Q.QUALITY_BY_LANDING_DAY),
 ]
 
 
