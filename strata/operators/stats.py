@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.numeric import nan_to_null
+from strata.session import shared_root
 
 # A bracket is ranked value by value once it holds at most this many values.
 MAX_BRACKET_VALUES = 1 << 20
@@ -371,8 +372,13 @@ def duplicate_summary(df: DataFrame, columns: Sequence[str] | None = None) -> Da
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Frequency of each non-null value per column, ranked by count then value.
 
-    The rank window is partitioned by column and runs over distinct values
-    only, after a map-side combined count.
+    Ranks come from a distributed sort rather than one window per column, so
+    a column with a huge number of distinct values is ranked by many tasks:
+    the counted values are range-partitioned in rank order, each row's
+    position inside its sorted partition is recorded, the result is
+    checkpointed (so every later use sees the same partitions), and each
+    partition's offset comes from a running sum over the small table of
+    partition sizes.
     """
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
@@ -381,5 +387,20 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         df.select(pairs.alias("_p")).select("_p.*").where(F.col("value").isNotNull())
         .groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("long").alias("count"))
     )
-    w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
-    return counted.withColumn("rank", F.row_number().over(w))
+    order = [F.col("column_name").asc(), F.col("count").desc(), F.col("value").asc()]
+    shared_root(df.sparkSession)
+    located = (
+        counted.repartitionByRange(*order).sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+        .checkpoint(eager=True)
+    )
+    # One row per partition.
+    sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    placed = located.join(F.broadcast(offsets), "_part").withColumn("_pos", F.col("_offset") + F.col("_local"))
+    # One row per column.
+    starts = placed.groupBy("column_name").agg(F.min("_pos").alias("_first"))
+    return placed.join(F.broadcast(starts), "column_name").select(
+        "column_name", "value", "count", (F.col("_pos") - F.col("_first") + 1).cast("int").alias("rank"))

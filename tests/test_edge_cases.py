@@ -137,3 +137,27 @@ def test_strict_dates_fail_in_either_ansi_mode(spark):
                 bad.select(parse_dayfirst_date(F.col("d"))).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_value_ranks_across_many_sort_partitions(spark):
+    import random
+
+    from strata.operators.stats import value_counts
+    rng = random.Random(3)
+    rows = [(f"v{rng.randint(0, 400)}", rng.choice(["a", "b", None])) for _ in range(6000)]
+    df = spark.createDataFrame(rows, "x string, y string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = {(r["column_name"], r["value"]): (r["count"], r["rank"]) for r in value_counts(df, ["x", "y"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    expected = {}
+    for i, col in enumerate(["x", "y"]):
+        counts = {}
+        for r in rows:
+            if r[i] is not None:
+                counts[r[i]] = counts.get(r[i], 0) + 1
+        for rank, (v, n) in enumerate(sorted(counts.items(), key=lambda kv: (-kv[1], kv[0])), start=1):
+            expected[(col, v)] = (n, rank)
+    assert got == expected
