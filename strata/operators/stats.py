@@ -298,11 +298,13 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFram
             lo, hi = lo - 0.5, hi + 0.5
         bounds.append((c, float(lo), float(hi)))
         x = nan_to_null(F.col(c).cast("double"))
-        span = F.lit(hi).cast(dec) - F.lit(lo).cast(dec)
-        scaled = (x.cast(dec) - F.lit(lo).cast(dec)) * F.lit(bins)
+        span = F.lit(hi).try_cast(dec) - F.lit(lo).try_cast(dec)
+        scaled = (x.try_cast(dec) - F.lit(lo).try_cast(dec)) * F.lit(bins)
         guess = F.floor(F.lit(bins) * (x - F.lit(lo)) / F.lit(hi - lo)).cast("long")
-        # Correct the floating-point guess by one step either way, exactly.
-        exact = (F.when(scaled >= (guess + 1) * span, guess + 1)
+        # Correct the floating-point guess by one step either way, exactly;
+        # values too large for the decimal type keep the guess.
+        exact = (F.when(scaled.isNull() | span.isNull(), guess)
+                 .when(scaled >= (guess + 1) * span, guess + 1)
                  .when(scaled < guess * span, guess - 1)
                  .otherwise(guess))
         # least() skips nulls, so a missing value must not reach it.

@@ -161,3 +161,9 @@ def test_value_ranks_across_many_sort_partitions(spark):
         for rank, (v, n) in enumerate(sorted(counts.items(), key=lambda kv: (-kv[1], kv[0])), start=1):
             expected[(col, v)] = (n, rank)
     assert got == expected
+
+
+def test_histogram_with_huge_values(spark):
+    h = histogram(spark.createDataFrame([(0.0,), (1e20,), (5e19,)], "x double"), ["x"], 30).collect()
+    counts = {r["bin"]: r["count"] for r in h}
+    assert counts[0] == 1 and counts[15] == 1 and counts[29] == 1 and sum(counts.values()) == 3
