@@ -39,9 +39,10 @@ def parse_dayfirst_date(col: Column, strict: bool = True) -> Column:
 
 
 def combine_date_time(date_col: Column, time_col: Column) -> Column:
-    """Timestamp of a date at a ``HH:mm:ss`` time of day; null if either is null."""
+    """Timestamp of a date at a ``HH:mm:ss`` time of day; null if either is null
+    or the time does not parse, whatever the session's ANSI setting."""
     text = F.concat(F.date_format(date_col, "yyyy-MM-dd"), F.lit(" "), time_col)
-    return F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss"))
+    return F.when(time_col.rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"), text.try_cast("timestamp_ntz"))
 
 
 def weekday_name(col: Column) -> Column:
