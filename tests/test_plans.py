@@ -21,3 +21,13 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroup
 def test_no_python_in_plan(spark, query):
     plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES), plan
+
+
+def test_fact_scan_reads_only_needed_columns(spark):
+    plan = logistics.measures_by_asset(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    # The fact is the only table holding both the asset and the delay key.
+    fact_scans = [line for line in plan.splitlines()
+                  if "FileScan" in line and "asset_key" in line and "delay_key" in line]
+    assert fact_scans, plan
+    for line in fact_scans:
+        assert "Temperature" not in line and "Humidity" not in line and "Latitude" not in line, line
