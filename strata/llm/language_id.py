@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.pieces import SPACE, load_pieces
+from strata.llm.sampling import sample_per_group
 from strata.llm.words import hash_spans, mix, text_buffer, text_slices, word_bounds
 
 #: Pieces and word parts longer than this many bytes are not used; longer words are cut.
@@ -142,10 +143,9 @@ def score_texts(index: PieceIndex, probabilities: np.ndarray, texts: pa.Array) -
 
 def training_words(labelled: DataFrame, most_texts: int, most_words: int) -> DataFrame:
     """The commonest words of each language in a sample of its labelled texts."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     by_count = Window.partitionBy("lang").orderBy(F.col("count").desc(), "word")
     return (
-        labelled.withColumn("_row", F.row_number().over(order)).filter(F.col("_row") <= most_texts)
+        sample_per_group(labelled, "lang", "text", most_texts)
         .select("lang", F.explode(F.split(F.lower("text"), r"[^a-z\x{80}-\x{10FFFF}]+")).alias("word"))
         .filter(F.octet_length("word").between(1, LONGEST_WORD))
         .groupBy("lang", "word").count()

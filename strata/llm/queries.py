@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from strata.llm import exact_dedup, length_buckets, license_scan, near_copies, nearest, pitman_yor, source_mix, token_counts
 from strata.llm.language_id import LanguageModel
+from strata.llm.sampling import sample_per_group
 from strata.llm.toxicity import ToxicityModel
 from strata.sources.tables import read_table
 
+#: Documents of either label that the toxicity model learns from.
+LABELLED_TEXTS = 6000
+
 #: DuckDB statement of ``exact_copies``.
 EXACT_COPIES_SQL = r"""
 WITH t AS (
@@ -65,6 +69,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of three quarters of them."""
     docs, held_out = read_table(spark, tables_dir, "documents"), _fold(4) == 2
     labels = read_table(spark, tables_dir, "labels").filter(~held_out).select("doc_id", "toxic")
+    # At most LABELLED_TEXTS ids per label, so only those documents are picked out, without a shuffle of texts.
+    labels = F.broadcast(sample_per_group(labels.filter("toxic IN (0, 1)"), "toxic", "doc_id", LABELLED_TEXTS))
     scored = ToxicityModel.fit(docs.join(labels, "doc_id")).score(docs)
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))

@@ -17,6 +17,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.sampling import sample_per_group
 from strata.llm.store import materialize
 from strata.llm.words import ALPHANUMERIC, hash_spans, text_buffer, text_slices, word_bounds, word_hash
 
@@ -162,14 +163,15 @@ class ToxicityModel:
     def fit(cls, labelled: DataFrame, most_rows: int = 6000, seed: int = 7) -> ToxicityModel:
         """Fit on the columns ``text`` and ``toxic`` (0 or 1).
 
-        At most ``most_rows`` texts of each label are used, chosen by a hash of
-        the text. Rows with a null label are ignored. With fewer than ten texts
+        At most ``most_rows`` different texts of each label are used, chosen by
+        a hash of the text. Rows with a null label are ignored. With fewer than ten texts
         of either label, every text gets the share of toxic ones as its score.
         """
-        order = Window.partitionBy("toxic").orderBy(F.xxhash64("text", F.lit(seed)), "text")
+        order = Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text")
+        labelled = labelled.select(F.coalesce("text", F.lit("")).alias("text"), "toxic").filter("toxic IN (0, 1)")
         rows = materialize(
-            labelled.select(F.coalesce("text", F.lit("")).alias("text"), "toxic").filter("toxic IN (0, 1)")
-            .withColumn("_row", F.row_number().over(order)).filter(F.col("_row") <= most_rows), "toxic-sample")
+            sample_per_group(labelled, "toxic", "text", most_rows, seed)
+            .withColumn("_row", F.row_number().over(order)), "toxic-sample")
         totals = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
         if min(totals.get(0, 0), totals.get(1, 0)) < 10:
             return cls(np.zeros(0, dtype=np.uint64), None, None, totals.get(1, 0) / max(1, sum(totals.values())))

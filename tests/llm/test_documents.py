@@ -136,4 +136,5 @@ def test_classifiers_on_odd_rows(spark, odd):
     assert sorted(r["lang"] for r in guess) == ["en"] * 4 + ["und"] * 2
     nothing = LanguageModel.fit(labelled.limit(0))
     assert {r[0] for r in odd.select(nothing.predict(F.col("text"))["lang"]).collect()} == {"und"}
+    # one label only: its share is every text's score
     assert {r["score"] for r in ToxicityModel.fit(labelled).score(odd).collect()} == {1.0}
