@@ -224,23 +224,29 @@ def _similar(pairs: DataFrame, texts: DataFrame, chosen: DataFrame, percent: int
 
     def load(batches):
         for batch in batches:
-            batch = batch.filter(pa.array(wanted[batch.column(2).to_numpy()]))
-            for a, b in text_slices(batch.column(1)):
-                values, offsets = shingle_sets(batch.column(1).slice(a, b - a), width)
-                raw = values.tobytes()
+            batch = batch.filter(pa.array(wanted[batch.column(1).to_numpy()]))
+            for a, b in text_slices(batch.column(0)):
+                values, offsets = shingle_sets(batch.column(0).slice(a, b - a), width)
+                # Six bytes of each hash tell the shingles of two texts apart and save disk.
+                raw = values.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a),
-                     pa.array([raw[8 * i:8 * j] for i, j in zip(offsets[:-1], offsets[1:])], pa.binary())],
-                    ["id", "members"])
+                    [pa.array(set_nodes(values, offsets)),
+                     pa.array([raw[6 * i:6 * j] for i, j in zip(offsets[:-1], offsets[1:])], pa.binary())],
+                    ["node", "members"])
+
+    def unpack(members: pa.Scalar) -> np.ndarray:
+        out = np.zeros((len(members.as_buffer()) // 6, 8), dtype=np.uint8)
+        out[:, 2:] = np.frombuffer(members.as_buffer(), dtype=np.uint8).reshape(-1, 6)
+        return out.reshape(-1).view(np.uint64)
 
-    sets = texts.select("id", "text", bit.alias("bit")).mapInArrow(load, "id long, members binary")
-    sets = materialize(sets.join(needed, "id").select("node", "members"), "shingle-sets")
+    # Read once and sent by node once; both ends of the pairs join the same exchange.
+    sets = texts.select("text", bit.alias("bit")).mapInArrow(load, "node long, members binary")
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for a, b in zip(left, right):
-            a, b = np.frombuffer(a.as_buffer(), dtype=np.uint64), np.frombuffer(b.as_buffer(), dtype=np.uint64)
+            a, b = unpack(a), unpack(b)
             both = len(a) + len(b)
             shared = both - len(np.unique(np.concatenate([a, b])))
             out.append(100 * shared >= percent * (both - shared))
