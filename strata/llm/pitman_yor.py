@@ -27,6 +27,8 @@ CONTEXT_BITS, WORD_BITS, COMMON_WORDS = 18, 38, 4096
 CONTEXTS = 1 << CONTEXT_BITS
 #: Words handled in one task.
 TASK_WORDS = 2_000_000
+#: Text sent at once from one task.
+PIECE_BYTES = 12 << 20
 #: Texts read to choose the common words; the choice affects speed only.
 SAMPLED_TEXTS = 2000
 #: Customers seated one by one before larger groups are seated in blocks.
@@ -49,6 +51,13 @@ def _unpack(parts) -> np.ndarray:
     return out.reshape(-1).view(np.uint64)
 
 
+def _pieces(batches, column: int):
+    """The record batches cut to about PIECE_BYTES of text each, which bounds a worker's memory."""
+    for batch in batches:
+        for a, b in text_slices(batch.column(column), PIECE_BYTES):
+            yield batch.slice(a, b - a)
+
+
 def _join(parts, kind) -> np.ndarray:
     return np.concatenate([np.zeros(0, dtype=kind), *(np.frombuffer(p.as_buffer(), dtype=kind) for p in parts)])
 
@@ -129,11 +138,8 @@ class PitmanYorModel:
         common = np.sort(words[np.argsort(-n, kind="stable")[:COMMON_WORDS]])
 
         def count(batches):
-            for batch in batches:
-                found = [text_keys(batch.column(0).slice(a, b - a))[:2] for a, b in text_slices(batch.column(0))]
-                if not found:
-                    continue
-                tokens, keys = (np.concatenate(x) for x in zip(*found))
+            for texts in _pieces(batches, 0):
+                tokens, keys, _ = text_keys(texts.column(0))
                 keys, first, n = np.unique(keys, return_index=True, return_counts=True)
                 target = _targets(tokens[first], keys, common, tasks)
                 order = np.argsort(target, kind="stable")
@@ -194,12 +200,9 @@ class PitmanYorModel:
         served = strength + totals[1, :CONTEXTS].sum()
 
         def send(batches):
-            for number, batch in enumerate(batches):
-                found = [text_keys(batch.column(1).slice(a, b - a)) for a, b in text_slices(batch.column(1))]
-                if not found:
-                    continue
-                words, keys = (np.concatenate([f[i] for f in found]) for i in (0, 1))
-                sizes = np.concatenate([np.diff(f[2]) for f in found])
+            for number, batch in enumerate(_pieces(batches, 1)):
+                words, keys, bounds = text_keys(batch.column(1))
+                sizes = np.diff(bounds)
                 owner = np.repeat(np.arange(len(sizes)), sizes)
                 target = _targets(words, keys, common, tasks)
                 order = np.argsort(target, kind="stable")
