@@ -53,6 +53,18 @@ def set_nodes(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
+def set_sketches(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """512 parity bits per set as 8 integers.
+
+    Each shingle flips one bit, so the number of bits in which two sketches
+    differ is never more than the number of shingles in which the sets do.
+    """
+    n = len(offsets) - 1
+    bit = np.repeat(np.arange(n) * 512, np.diff(offsets)) + (values >> np.uint64(55)).astype(np.int64)
+    odd = np.bincount(bit, minlength=512 * n).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
+
+
 def _project(values, offsets, parts, limits, salts):
     """Signatures of the first non-empty partitions of each set, their owners, and who has enough.
 
@@ -257,6 +269,18 @@ def _similar(pairs: DataFrame, texts: DataFrame, chosen: DataFrame, percent: int
             .filter(similar("set_a", "set_b")).select("a", "b"))
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that set sizes and sketches do not rule out."""
+    known = sets.dropDuplicates(["node"])
+    for end in ("a", "b"):
+        pairs = pairs.join(known.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{end}"),
+                                        F.col("sketch").alias(f"sketch_{end}")), end)
+    apart = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(8))
+    small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
+    return pairs.filter((100 * small >= percent * large) & ((100 + percent) * apart <= (100 - percent) * (small + large))
+                        ).select("a", "b")
+
+
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
@@ -279,10 +303,12 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, width: int = 5, id_col:
             for a, b in text_slices(batch.column(1)):
                 values, offsets = shingle_sets(batch.column(1).slice(a, b - a), width)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(np.diff(offsets)), pa.array(set_nodes(values, offsets))],
-                    ["id", "n_shingles", "node"])
+                    [batch.column(0).slice(a, b - a), pa.array(np.diff(offsets)), pa.array(set_nodes(values, offsets)),
+                     pa.ListArray.from_arrays(pa.array(np.arange(0, 8 * (b - a) + 1, 8, dtype=np.int32)),
+                                              pa.array(set_sketches(values, offsets)))],
+                    ["id", "n_shingles", "node", "sketch"])
 
-    rows = materialize(texts.mapInArrow(describe, "id long, n_shingles long, node long"), "text-sets")
+    rows = materialize(texts.mapInArrow(describe, "id long, n_shingles long, node long, sketch array<long>"), "text-sets")
     filled = rows.filter("n_shingles > 0 AND id IS NOT NULL")
     totals = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     held = texts.filter("id IS NOT NULL")
@@ -305,6 +331,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, width: int = 5, id_col:
     second = (strays.join(apart.select("group", "node", "component"), "group").filter("component <> cx")
               .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
               .join(first, ["a", "b"], "left_anti"))
+    second = _possible(second, filled, percent)
     more = materialize(_similar(materialize(second, "pairs"), held, chosen, percent, width), "links")
     components = connected_components(links.union(more))
 
