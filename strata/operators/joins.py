@@ -47,8 +47,9 @@ def lookup_join(
     # Hash only a row id when there is one, so the salt does not force every
     # column of the fact to be read.
     spread = [c for c in ("_row_id",) if c in fact.columns] or list(fact.columns)
-    salt = F.when(present, F.lit(0)).otherwise(
+    salt = F.when(present, F.lit(0).cast("long")).otherwise(
         F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(NULL_KEY_SPREAD)))
     salted = fact.withColumn("_null_salt", salt)
-    return salted.join(dim.withColumn("_null_salt", F.lit(0).cast("long")), [*keys, "_null_salt"], "left") \
-        .drop("_null_salt")
+    # Always 0, but not a constant to the optimizer, which would otherwise drop the salt from the hash.
+    zero = F.pmod(F.xxhash64(*keys), F.lit(1))
+    return salted.join(dim.withColumn("_null_salt", zero), [*keys, "_null_salt"], "left").drop("_null_salt")

@@ -300,7 +300,8 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFram
         x = nan_to_null(F.col(c).cast("double"))
         span = F.lit(hi).try_cast(dec) - F.lit(lo).try_cast(dec)
         scaled = (x.try_cast(dec) - F.lit(lo).try_cast(dec)) * F.lit(bins)
-        guess = F.floor(F.lit(bins) * (x - F.lit(lo)) / F.lit(hi - lo)).cast("long")
+        guess = F.floor(F.lit(bins) * (x - F.lit(lo)) / F.lit(hi - lo)).cast("int")
+        # An integer guess leaves all eight decimals to the products below.
         # Correct the floating-point guess by one step either way, exactly;
         # values too large for the decimal type keep the guess.
         exact = (F.when(scaled.isNull() | span.isNull(), guess)

@@ -61,9 +61,9 @@ DIMENSION_KEYS = {
 }
 
 
-def layer_paths(spark: SparkSession, tables_dir: str) -> LayerPaths:
+def layer_paths(spark: SparkSession, tables_dir: str, run_at: str = DEFAULT_RUN_AT) -> LayerPaths:
     """Layer folders for the shipments of ``tables_dir`` under the shared folder."""
-    ident = fingerprint(tables_dir, [SHIPMENTS])
+    ident = fingerprint(spark, tables_dir, [SHIPMENTS], run_at)
     return LayerPaths(join_path(shared_root(spark), "strata", "logistics", ident))
 
 
@@ -72,7 +72,7 @@ def shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ensure_bronze(spark: SparkSession, tables_dir: str, run_at: str = DEFAULT_RUN_AT) -> LayerPaths:
-    paths = layer_paths(spark, tables_dir)
+    paths = layer_paths(spark, tables_dir, run_at)
     if not is_committed(spark, paths.bronze):
         run_bronze(shipments(spark, tables_dir), paths, run_at)
     return paths
@@ -108,7 +108,7 @@ def star(spark: SparkSession, tables_dir: str) -> dash.Star:
 
 def bronze_ingest(spark: SparkSession, tables_dir: str, run_at: str = DEFAULT_RUN_AT) -> DataFrame:
     """Land every shipment row as bronze (row id in file/line order, source file, run time)."""
-    paths = layer_paths(spark, tables_dir)
+    paths = layer_paths(spark, tables_dir, run_at)
     run_bronze(shipments(spark, tables_dir), paths, run_at)
     return spark.read.parquet(paths.bronze)
 
@@ -170,7 +170,7 @@ def gold_fact_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def layered_refresh_counts(spark: SparkSession, tables_dir: str, run_at: str = DEFAULT_RUN_AT) -> DataFrame:
     """Full refresh from landed rows to the star; row count of every written table."""
-    return run_all(spark, shipments(spark, tables_dir), layer_paths(spark, tables_dir), run_at)
+    return run_all(spark, shipments(spark, tables_dir), layer_paths(spark, tables_dir, run_at), run_at)
 
 
 def gold_fk_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,7 +339,7 @@ def _landing_bronze(spark: SparkSession, tables_dir: str, first_only: bool, run_
 
     lines = read_table(spark, tables_dir, LANDING)
     parsed = (parse_first_file if first_only else parse_landing)(lines, run_at)
-    root = join_path(shared_root(spark), "strata", "landing", fingerprint(tables_dir, [LANDING]))
+    root = join_path(shared_root(spark), "strata", "landing", fingerprint(spark, tables_dir, [LANDING]))
     path = join_path(root, "bronze_first_file" if first_only else "bronze_folder")
     write_layer(parsed, path)
     return spark.read.parquet(path)
@@ -368,7 +368,7 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     lateness a streaming job must accept (events counted in their own month).
     """
     s = silver_rows(spark, tables_dir).where(F.col("Timestamp").isNotNull())
-    landed = F.to_date(F.regexp_extract("_source_file", LANDING_DATE_PATTERN, 1), "yyyyMMdd")
+    landed = F.try_to_date(F.regexp_extract("_source_file", LANDING_DATE_PATTERN, 1), "yyyyMMdd")
     days = F.datediff(landed, F.to_date("Timestamp"))
     late = days > 0
     return s.groupBy(F.year("Timestamp").alias("year"), F.month("Timestamp").alias("month")).agg(
@@ -393,7 +393,7 @@ def quality_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     and rows with at least one outlier flag.
     """
     paths = ensure_silver(spark, tables_dir)
-    day = F.to_date(F.regexp_extract("_source_file", LANDING_DATE_PATTERN, 1), "yyyyMMdd").alias("landing_date")
+    day = F.try_to_date(F.regexp_extract("_source_file", LANDING_DATE_PATTERN, 1), "yyyyMMdd").alias("landing_date")
     bronze = spark.read.parquet(paths.bronze).groupBy(day).agg(F.count(F.lit(1)).alias("bronze_rows"))
     silver = spark.read.parquet(paths.silver)
     any_outlier = F.lit(False)
@@ -406,7 +406,8 @@ def quality_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(any_outlier).alias("outlier_rows"),
     )
     # Both sides hold one row per landing day.
-    joined = bronze.join(per_day, "landing_date", "left")
+    joined = bronze.join(per_day, bronze["landing_date"].eqNullSafe(per_day["landing_date"]), "left").drop(
+        per_day["landing_date"])
     return joined.select(
         "landing_date", "bronze_rows",
         F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"),

@@ -37,7 +37,7 @@ def _read(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, D
 
 
 def model_dir(spark: SparkSession, tables_dir: str, model: str) -> str:
-    return join_path(shared_root(spark), "strata", "pharmacy", fingerprint(tables_dir, INPUTS), model)
+    return join_path(shared_root(spark), "strata", "pharmacy", fingerprint(spark, tables_dir, INPUTS), model)
 
 
 def date_key(ts: Column) -> Column:

@@ -197,7 +197,7 @@ def pizza_eda_run(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     every analysis is delivered, and none changes another.
     """
     if out_dir is None:
-        out_dir = join_path(shared_root(spark), "strata", "pizza", fingerprint(tables_dir, [ORDERS]), "eda")
+        out_dir = join_path(shared_root(spark), "strata", "pizza", fingerprint(spark, tables_dir, [ORDERS]), "eda")
     raw = orders(spark, tables_dir)
     outputs = {
         "table_checks": pizza_table_checks(spark, tables_dir),

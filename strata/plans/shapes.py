@@ -65,7 +65,7 @@ def shapes_exercise_run(spark: SparkSession, tables_dir: str, out_dir: str | Non
     averages: every filled row counts.
     """
     if out_dir is None:
-        out_dir = join_path(shared_root(spark), "strata", "shapes", fingerprint(tables_dir, [SHAPES]), "run")
+        out_dir = join_path(shared_root(spark), "strata", "shapes", fingerprint(spark, tables_dir, [SHAPES]), "run")
     raw = shapes(spark, tables_dir)
     cols = ["figura", "color", "tamano_cm"]
     names_filled = raw.fillna({"figura": FILL_LABELS["figura"]})

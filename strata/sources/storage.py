@@ -33,3 +33,18 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
         return []
     names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isFile()]
     return sorted(n for n in names if n.endswith(suffix))
+
+
+def data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of every file under ``path`` (or of the file itself), sorted.
+
+    Reads metadata only, on any file system and at any folder depth.
+    """
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    found, files = [], fs.listFiles(jpath, True)
+    while files.hasNext():
+        st = files.next()
+        found.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return sorted(found)

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import join_path
+from strata.sources.storage import data_files
 
 
 class MissingInputError(FileNotFoundError):
@@ -42,19 +43,17 @@ def _code_identity() -> str:
 CODE_IDENTITY = _code_identity()
 
 
-def fingerprint(tables_dir: str, names: list[str]) -> str:
-    """Short identity of a set of input tables (path, size, modification time)
-    and of the code that derives layers from them.
+def fingerprint(spark: SparkSession, tables_dir: str, names: list[str], *settings: str) -> str:
+    """Short identity of a set of input tables, the code that derives layers from them, and its settings.
 
-    Published layers are stored under this identity, so a change of input or
-    of the library never reuses layers built from older data or code.
+    Every data file counts with its path, size and modification time, wherever
+    the table is stored. Published layers are stored under this identity, so
+    they are never reused after the input, the library or a setting changed.
     """
     h = hashlib.sha1()
     h.update(CODE_IDENTITY.encode())
+    h.update(repr(settings).encode())
     for n in sorted(names):
         p = table_path(tables_dir, n)
-        h.update(p.encode())
-        if "://" not in p and os.path.exists(p):
-            st = os.stat(p)
-            h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
+        h.update(repr((p, data_files(spark, p))).encode())
     return h.hexdigest()[:16]
