@@ -65,6 +65,17 @@ def set_sketches(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.packbits(odd).view(np.int64)
 
 
+def _pack(values: np.ndarray) -> np.ndarray:
+    """The low six bytes of each 64-bit hash, which tell hashes compared in one place apart and save disk."""
+    return values.view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def _unpack(raw: pa.Buffer) -> np.ndarray:
+    out = np.zeros((raw.size // 6, 8), dtype=np.uint8)
+    out[:, :6] = np.frombuffer(raw, dtype=np.uint8).reshape(-1, 6)
+    return out.reshape(-1).view(np.uint64)
+
+
 def _project(values, offsets, parts, limits, salts):
     """Signatures of the first non-empty partitions of each set, their owners, and who has enough.
 
@@ -179,7 +190,8 @@ def _groups(texts: DataFrame, shingle_total: int, percent: int, width: int, comm
             sign, node = np.concatenate(signs), np.concatenate(nodes)
             target = (sign % np.uint64(tasks)).astype(np.int32)
             order = np.lexsort((node, target))
-            sign, node = sign[order], node[order]
+            # The task stands for the remainder, so more tasks leave more of each signature.
+            sign, node = _pack(sign[order] // np.uint64(tasks)), node[order]
             bounds = np.searchsorted(target[order], np.arange(tasks + 1))
             rows = []
             for t in range(tasks):
@@ -198,7 +210,7 @@ def _groups(texts: DataFrame, shingle_total: int, percent: int, width: int, comm
             return np.concatenate([np.frombuffer(x.as_buffer(), dtype=kind) for x in table[name]])
 
         node = np.repeat(joined("nodes", np.int64), joined("counts", np.int32))
-        sign = joined("signs", np.uint64)
+        sign = np.concatenate([_unpack(x.as_buffer()) for x in table["signs"]])
         order = np.lexsort((node, sign))
         sign, node = sign[order], node[order]
         new = np.ones(len(sign), dtype=bool)
@@ -239,26 +251,19 @@ def _similar(pairs: DataFrame, texts: DataFrame, chosen: DataFrame, percent: int
             batch = batch.filter(pa.array(wanted[batch.column(1).to_numpy()]))
             for a, b in text_slices(batch.column(0)):
                 values, offsets = shingle_sets(batch.column(0).slice(a, b - a), width)
-                # Six bytes of each hash tell the shingles of two texts apart and save disk.
-                raw = values.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+                raw = _pack(values).tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(set_nodes(values, offsets)),
                      pa.array([raw[6 * i:6 * j] for i, j in zip(offsets[:-1], offsets[1:])], pa.binary())],
                     ["node", "members"])
 
-    def unpack(members: pa.Scalar) -> np.ndarray:
-        out = np.zeros((len(members.as_buffer()) // 6, 8), dtype=np.uint8)
-        out[:, 2:] = np.frombuffer(members.as_buffer(), dtype=np.uint8).reshape(-1, 6)
-        return out.reshape(-1).view(np.uint64)
-
-    # Read once and sent by node once; both ends of the pairs join the same exchange.
     sets = texts.select("text", bit.alias("bit")).mapInArrow(load, "node long, members binary")
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for a, b in zip(left, right):
-            a, b = unpack(a), unpack(b)
+            a, b = _unpack(a.as_buffer()), _unpack(b.as_buffer())
             both = len(a) + len(b)
             shared = both - len(np.unique(np.concatenate([a, b])))
             out.append(100 * shared >= percent * (both - shared))
@@ -320,7 +325,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, width: int = 5, id_col:
     leaders = groups.groupBy("group").agg(F.min("node").alias("a"))
     first = (groups.join(leaders, "group").groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a"))
              .filter("a <> b").select("a", "b"))
-    links = materialize(_similar(materialize(first, "pairs"), held, chosen, percent, width), "links")
+    near = materialize(_possible(first, filled, percent), "pairs")
+    links = materialize(_similar(near, held, chosen, percent, width), "links")
     # Then members that a group's leader did not reach are compared with all members of other components.
     placed = materialize(_with_component(groups, connected_components(links)), "placed")
     lead = placed.groupBy("group").agg(F.min(F.struct("node", "component")).alias("lead"),
