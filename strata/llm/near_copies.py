@@ -290,6 +290,13 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose nodes lie in different components."""
+    for end in ("a", "b"):
+        pairs = pairs.join(components.select(F.col("node").alias(end), F.col("component").alias(f"in_{end}")), end, "left")
+    return pairs.filter(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
+
+
 def near_copy_groups(docs: DataFrame, percent: int = 75, width: int = 5, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """One row per input row: id, n_shingles and component_id.
@@ -337,9 +344,13 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, width: int = 5, id_col:
     second = (strays.join(apart.select("group", "node", "component"), "group").filter("component <> cx")
               .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
               .join(first, ["a", "b"], "left_anti"))
-    second = _possible(second, filled, percent)
-    more = materialize(_similar(materialize(second, "pairs"), held, chosen, percent, width), "links")
-    components = connected_components(links.union(more))
+    second = materialize(_possible(second, filled, percent), "pairs")
+    # One comparison for each node joins most of them, so that only pairs still apart travel with their sets.
+    one = materialize(second.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "pairs")
+    links = links.union(materialize(_similar(one, held, chosen, percent, width), "links"))
+    rest = materialize(_apart(second, connected_components(links)).join(one, ["a", "b"], "left_anti"), "pairs")
+    links = links.union(materialize(_similar(rest, held, chosen, percent, width), "links"))
+    components = connected_components(links)
 
     placed = _with_component(filled.select("id", "node"), components)
     smallest = placed.groupBy("component").agg(F.min("id").alias("component_id"))
