@@ -19,7 +19,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -33,6 +34,9 @@ SAMPLED_TEXTS, COMMON_IN, MOST_COMMON = 20_000, 8, 200_000
 #: Bits of the filter that tells which texts a comparison needs.
 FILTER_BITS = 1 << 24
 
+#: Group members compared in one task, the largest side of one comparison, and pairs held in memory at a time.
+TASK_MEMBERS, BLOCK_ROWS, COMPARED_AT_ONCE = 20_000, 4096, 500_000
+
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -53,18 +57,31 @@ def set_nodes(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
-def set_sketches(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """512 parity bits per set as 8 integers.
+def set_sketches(values: np.ndarray, offsets: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Parity bits of each set, its number a power of two from 64 up, as consecutive integers.
 
-    Each shingle flips one bit, so the number of bits in which two sketches
-    differ is never more than the number of shingles in which the sets do.
+    Each shingle flips one bit, so the number of bits in which two sketches of
+    one length differ is never more than the number of shingles in which the
+    sets do. The two halves of a sketch, combined by exclusive or, give the one of half the length.
     """
-    n = len(offsets) - 1
-    bit = np.repeat(np.arange(n) * 512, np.diff(offsets)) + (values >> np.uint64(55)).astype(np.int64)
-    odd = np.bincount(bit, minlength=512 * n).astype(np.uint8) & 1
+    owner = np.repeat(np.arange(len(bits)), np.diff(offsets))
+    starts = np.cumsum(bits) - bits
+    odd = np.bincount(starts[owner] + (values & (bits[owner] - 1).astype(np.uint64)).astype(np.int64),
+                      minlength=bits.sum()).astype(np.uint8) & 1
     return np.packbits(odd).view(np.int64)
 
 
+def _spread(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The values at the chosen places, 0 elsewhere."""
+    out = np.zeros(len(chosen), dtype=np.int64)
+    out[chosen] = values
+    return out
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values))
+
+
 def _pack(values: np.ndarray) -> np.ndarray:
     """The low six bytes of each 64-bit hash, which tell hashes compared in one place apart and save disk."""
     return values.view(np.uint8).reshape(-1, 8)[:, :6]
@@ -279,11 +296,86 @@ def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     known = sets.dropDuplicates(["node"])
     for end in ("a", "b"):
         pairs = pairs.join(known.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{end}"),
-                                        F.col("sketch").alias(f"sketch_{end}")), end)
-    apart = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(8))
+                                        F.col("sketch").alias(f"sketch_{end}"), F.col("fine").alias(f"fine_{end}")), end)
     small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    return pairs.filter((100 * small >= percent * large) & ((100 + percent) * apart <= (100 - percent) * (small + large))
-                        ).select("a", "b")
+    pairs = pairs.filter(100 * small >= percent * large)
+    differing = F.lit(0)
+    for i in range(8):
+        differing += F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i]))
+
+    def halved(end: str, other: str) -> Column:
+        # Sets of similar sizes have fine sketches of one length, or one is twice as long.
+        fine, half = F.col(f"fine_{end}"), F.size(f"fine_{other}")
+        return F.when(F.size(fine) > half, F.zip_with(F.slice(fine, 1, half), F.slice(fine, half + 1, half),
+                                                      lambda x, y: x.bitwiseXOR(y))).otherwise(fine)
+
+    finely = F.aggregate(F.zip_with(halved("a", "b"), halved("b", "a"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, n: total + n)
+    most = (100 - percent) * (small + large)
+    return (pairs.filter((100 + percent) * differing <= most)
+            .filter((F.size("fine_a") == 0) | (F.size("fine_b") == 0) | ((100 + percent) * finely <= most))
+            .select("a", "b"))
+
+
+def _across(placed: DataFrame, sets: DataFrame, members: int, percent: int) -> DataFrame:
+    """Distinct pairs within a group, but in different components, that sizes and short sketches do not rule out.
+
+    Members outside the component of their group's smallest node, the strays,
+    are compared with all members. Both sides of a group are dealt into blocks
+    and every pair of blocks is compared in one place, so a large group is
+    spread over many tasks and only pairs that may be similar leave them.
+    """
+    lead = (placed.groupBy("group")
+            .agg(F.min(F.struct("node", "component")).alias("lead"), F.min("component").alias("low"),
+                 F.max("component").alias("high"))
+            .filter("low <> high").select("group", F.col("lead.component").alias("lead")))
+    apart = placed.join(lead, "group").withColumn("stray", F.col("component") != F.col("lead"))
+    blocks = apart.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("columns"),
+                                        F.ceil(F.count_if("stray") / BLOCK_ROWS).cast("int").alias("lines"))
+    block = F.xxhash64("node")
+    sides = F.concat(
+        F.transform(F.sequence(F.lit(0), F.col("lines") - 1),
+                    lambda line: F.struct(line.alias("line"), F.pmod(block, "columns").cast("int").alias("column"),
+                                          F.lit(False).alias("stray"))),
+        F.transform(F.sequence(F.lit(0), F.when(F.col("stray"), F.col("columns") - 1).otherwise(0)),
+                    lambda column: F.struct(F.pmod(block, "lines").cast("int").alias("line"), column.alias("column"),
+                                            F.lit(True).alias("stray"))))
+    tasks = max(1, -(-members // TASK_MEMBERS))
+    dealt = (apart.join(blocks, "group")
+             .join(sets.dropDuplicates(["node"]).select("node", "n_shingles", "sketch"), "node")
+             .select("group", "node", "component", "n_shingles", "sketch", F.col("stray").alias("is_stray"),
+                     F.explode(sides).alias("side"))
+             .filter("is_stray OR NOT side.stray")
+             .select(F.xxhash64("group", "side.line", "side.column").alias("cell"), "side.stray", "node", "component",
+                     "n_shingles", "sketch")
+             .withColumn("task", F.pmod("cell", F.lit(tasks))))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by("cell")
+        stray = table["stray"].to_numpy()
+        cell, node, component, size = (table[c].to_numpy() for c in ("cell", "node", "component", "n_shingles"))
+        sketch = pa.compute.list_flatten(table["sketch"]).to_numpy().view(np.uint64).reshape(-1, 8)
+        lines, columns = np.flatnonzero(stray), np.flatnonzero(~stray)
+        begin = np.searchsorted(cell[columns], cell[lines])
+        count = np.searchsorted(cell[columns], cell[lines], side="right") - begin
+        ends = np.cumsum(count)
+        found, i = [np.zeros((0, 2), dtype=np.int64)], 0
+        while i < len(lines):
+            j = max(i + 1, int(np.searchsorted(ends, ends[i] - count[i] + COMPARED_AT_ONCE)))
+            n = count[i:j]
+            x = np.repeat(lines[i:j], n)
+            y = columns[np.arange(n.sum()) + np.repeat(begin[i:j] - np.cumsum(n) + n, n)]
+            possible = ((component[x] != component[y])
+                        & (100 * np.minimum(size[x], size[y]) >= percent * np.maximum(size[x], size[y])))
+            x, y = x[possible], y[possible]
+            differing = np.bitwise_count(sketch[x] ^ sketch[y]).sum(axis=1, dtype=np.int64)
+            possible = (100 + percent) * differing <= (100 - percent) * (size[x] + size[y])
+            found.append(np.sort(np.column_stack([node[x[possible]], node[y[possible]]]), axis=1))
+            i = j
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return dealt.groupBy("task").applyInArrow(compare, "a long, b long").distinct()
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -314,13 +406,18 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, width: int = 5, id_col:
         for batch in batches:
             for a, b in text_slices(batch.column(1)):
                 values, offsets = shingle_sets(batch.column(1).slice(a, b - a), width)
+                sizes = np.diff(offsets)
+                short = np.full(b - a, 512)
+                large = sizes > 512
+                fine = 2 ** np.ceil(np.log2(np.maximum(sizes[large], 1))).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(np.diff(offsets)), pa.array(set_nodes(values, offsets)),
-                     pa.ListArray.from_arrays(pa.array(np.arange(0, 8 * (b - a) + 1, 8, dtype=np.int32)),
-                                              pa.array(set_sketches(values, offsets)))],
-                    ["id", "n_shingles", "node", "sketch"])
+                    [batch.column(0).slice(a, b - a), pa.array(sizes), pa.array(set_nodes(values, offsets)),
+                     _lists(set_sketches(values, offsets, short), short // 64),
+                     _lists(set_sketches(*_subset(values, offsets, large), fine), _spread(fine // 64, large))],
+                    ["id", "n_shingles", "node", "sketch", "fine"])
 
-    rows = materialize(texts.mapInArrow(describe, "id long, n_shingles long, node long, sketch array<long>"), "text-sets")
+    rows = materialize(texts.mapInArrow(
+        describe, "id long, n_shingles long, node long, sketch array<long>, fine array<long>"), "text-sets")
     filled = rows.filter("n_shingles > 0 AND id IS NOT NULL")
     totals = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     held = texts.filter("id IS NOT NULL")
@@ -336,15 +433,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, width: int = 5, id_col:
     links = materialize(_similar(near, held, chosen, percent, width), "links")
     # Then members that a group's leader did not reach are compared with all members of other components.
     placed = materialize(_with_component(groups, connected_components(links)), "placed")
-    lead = placed.groupBy("group").agg(F.min(F.struct("node", "component")).alias("lead"),
-                                       F.min("component").alias("low"), F.max("component").alias("high"))
-    split = lead.filter("low <> high").select("group", F.col("lead.component").alias("lead"))
-    apart = placed.join(split, "group")
-    strays = apart.filter("component <> lead").select("group", F.col("node").alias("x"), F.col("component").alias("cx"))
-    second = (strays.join(apart.select("group", "node", "component"), "group").filter("component <> cx")
-              .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-              .join(first, ["a", "b"], "left_anti"))
-    second = materialize(_possible(second, filled, percent), "pairs")
+    second = materialize(_across(placed, filled, groups.count(), percent), "pairs")
+    second = materialize(_possible(second.join(first, ["a", "b"], "left_anti"), filled, percent), "pairs")
     # One comparison for each node joins most of them, so that only pairs still apart travel with their sets.
     one = materialize(second.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "pairs")
     links = links.union(materialize(_similar(one, held, chosen, percent, width), "links"))

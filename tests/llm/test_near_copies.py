@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from strata.llm import near_copies
 from strata.llm.near_copies import drop_near_copies, near_copy_groups, signatures
 
 
@@ -58,6 +59,23 @@ def test_components_equal_brute_force(spark):
         assert found == brute_force(rows)
 
 
+def test_groups_split_over_blocks_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_ROWS", 5)
+    monkeypatch.setattr(near_copies, "TASK_MEMBERS", 50)
+    rows = made_up_texts(random.Random(3))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copy_groups(table).collect()}
+    assert found == brute_force(rows)
+
+
+def test_halved_sketches_equal_short_ones():
+    rng = np.random.default_rng(5)
+    values, offsets = rng.integers(0, 2 ** 63, 3000, dtype=np.uint64), np.array([0, 1000, 3000])
+    long, short = (near_copies.set_sketches(values, offsets, np.array([n, n])).reshape(2, 2, -1) if n > 512 else
+                   near_copies.set_sketches(values, offsets, np.array([n, n])).reshape(2, -1) for n in (1024, 512))
+    assert (long[:, 0] ^ long[:, 1] == short).all()
+
+
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(4)
     for size in [3, 4, 5, 7, 8, 9, 15, 16, 17, 33, 100, 250, 1000] * 8:
