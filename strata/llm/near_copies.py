@@ -28,14 +28,14 @@ from strata.llm.store import materialize
 from strata.llm.words import hash_words, mix, shingles, text_slices
 
 #: Signatures compared in one task.
-TASK_SIGNATURES = 2_000_000
+TASK_SIGNATURES = 1_000_000
 #: Texts sampled to find very common shingles, and how many of them must share one.
 SAMPLED_TEXTS, COMMON_IN, MOST_COMMON = 20_000, 8, 200_000
 #: Bits of the filter that tells which texts a comparison needs.
 FILTER_BITS = 1 << 24
 
 #: Group members compared in one task, the largest side of one comparison, and pairs held in memory at a time.
-TASK_MEMBERS, BLOCK_ROWS, COMPARED_AT_ONCE = 20_000, 4096, 500_000
+TASK_MEMBERS, BLOCK_ROWS, COMPARED_AT_ONCE = 20_000, 4096, 100_000
 
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
@@ -185,14 +185,30 @@ def common_shingles(texts: DataFrame, rows: int, width: int) -> np.ndarray:
 def _groups(texts: DataFrame, shingle_total: int, percent: int, width: int, common: np.ndarray) -> DataFrame:
     """Nodes that share a signature: group, node. Groups with equal members appear once per task.
 
-    Signatures travel packed, one row per batch of texts and target task.
+    Signatures travel packed, one row per slice of texts and target task.
     """
     tasks = max(1, -(-shingle_total // (2 * TASK_SIGNATURES)))
 
+    def pack(sign: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
+        target = (sign % np.uint64(tasks)).astype(np.int32)
+        order = np.lexsort((node, target))
+        # The task stands for the remainder, so more tasks leave more of each signature.
+        target, sign, node = target[order], _pack(sign[order] // np.uint64(tasks)), node[order]
+        found, bounds = np.unique(target, return_index=True)
+        rows = []
+        for t, begin, end in zip(found.tolist(), bounds, np.append(bounds[1:], len(target))):
+            own = node[begin:end]
+            heads = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+            counts = np.diff(np.append(heads, len(own))).astype(np.int32)
+            rows.append((t, own[heads].tobytes(), counts.tobytes(), sign[begin:end].tobytes()))
+        columns = list(zip(*rows)) if rows else [[]] * 4
+        return pa.RecordBatch.from_arrays(
+            [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
+            ["task", "nodes", "counts", "signs"])
+
     def emit(batches):
         seen: set[int] = set()
         for batch in batches:
-            signs, nodes = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
             for a, b in text_slices(batch.column(0)):
                 values, offsets = shingle_sets(batch.column(0).slice(a, b - a), width)
                 node = set_nodes(values, offsets)
@@ -202,25 +218,7 @@ def _groups(texts: DataFrame, shingle_total: int, percent: int, width: int, comm
                         seen.add(n)
                         fresh[i] = True
                 sign, owner = signatures(*_subset(values, offsets, fresh), percent, common)
-                signs.append(sign)
-                nodes.append(node[fresh][owner])
-            sign, node = np.concatenate(signs), np.concatenate(nodes)
-            target = (sign % np.uint64(tasks)).astype(np.int32)
-            order = np.lexsort((node, target))
-            # The task stands for the remainder, so more tasks leave more of each signature.
-            sign, node = _pack(sign[order] // np.uint64(tasks)), node[order]
-            bounds = np.searchsorted(target[order], np.arange(tasks + 1))
-            rows = []
-            for t in range(tasks):
-                own = node[bounds[t]:bounds[t + 1]]
-                if len(own):
-                    heads = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-                    counts = np.diff(np.append(heads, len(own))).astype(np.int32)
-                    rows.append((t, own[heads].tobytes(), counts.tobytes(), sign[bounds[t]:bounds[t + 1]].tobytes()))
-            columns = list(zip(*rows)) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                ["task", "nodes", "counts", "signs"])
+                yield pack(sign, node[fresh][owner])
 
     def match(table: pa.Table) -> pa.Table:
         def joined(name, kind):
