@@ -1,11 +1,12 @@
 """Licence statements in texts, found by an exact set-similarity join.
 
-Every line of every text is a block. A block matches a template when it holds
-at least a given share of the template's distinct words. Template words are
-ordered by how often they occur in the whole corpus, rarest first; a block can
-only match if it holds one of the first few words in that order (prefix
-filter), has enough words (length filter), and meets the first shared word
-early enough (positional filter). Only blocks that pass are compared in full.
+The blocks are windows of consecutive words, a little longer than the template
+they are compared with, wherever the lines break. A block matches a template
+when it holds at least a given share of the template's distinct words.
+Template words are ordered by how often they occur in the whole corpus, rarest
+first; a block can only match if it holds one of the first few words in that
+order (prefix filter), has enough words (length filter), and can still reach
+the share with the words that are left after those seen (positional filter).
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import ALPHANUMERIC, hash_spans, text_buffer, text_slices, word_bounds, word_hash
+from strata.llm.words import ALPHANUMERIC, hash_words, text_slices, word_hash
 
 #: Public licence notices by label; several notices may share one label.
 TEMPLATES: list[tuple[str, str]] = [
@@ -36,23 +37,15 @@ TEMPLATES: list[tuple[str, str]] = [
 PHRASES: list[tuple[str, str]] = [
     ("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved")]
 
+#: Words of a block for each word of the template, which leaves room for a few inserted words.
+SLACK = 1.25
+
 RESULT = ("struct<n_words long, n_base long, first_word long, last_word long, "
           "base_labels string, labels string, score double>")
 
 
 def _words(text: str) -> list[int]:
-    data, offsets = text_buffer(pa.array([text]))
-    return hash_spans(data, *word_bounds(data, offsets, ALPHANUMERIC)).tolist()
-
-
-def _split(texts: pa.Array):
-    """Word hashes, the n+1 word offsets of the texts, and the first word of every line."""
-    data, offsets = text_buffer(texts)
-    if not len(data):
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    starts, ends = word_bounds(data, offsets, ALPHANUMERIC)
-    lines = np.searchsorted(starts, np.union1d(np.flatnonzero(data == 0x0A), offsets[:-1]))
-    return hash_spans(data, starts, ends), np.searchsorted(starts, offsets), np.unique(lines)
+    return hash_words(pa.array([text]), ALPHANUMERIC)[0].tolist()
 
 
 def word_frequencies(docs: DataFrame, text_col: str, templates: list[tuple[str, str]]) -> dict[int, int]:
@@ -63,7 +56,7 @@ def word_frequencies(docs: DataFrame, text_col: str, templates: list[tuple[str,
         total = np.zeros(len(wanted), dtype=np.int64)
         for batch in batches:
             for a, b in text_slices(batch.column(0)):
-                words = _split(batch.column(0).slice(a, b - a))[0]
+                words = hash_words(batch.column(0).slice(a, b - a), ALPHANUMERIC)[0]
                 at = np.minimum(np.searchsorted(wanted, words), len(wanted) - 1)
                 total += np.bincount(at[wanted[at] == words], minlength=len(wanted))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(wanted))), pa.array(total)], ["word", "n"])
@@ -78,33 +71,41 @@ class TemplateIndex:
 
     def __init__(self, templates: list[tuple[str, str]], frequencies: dict[int, int], threshold: float):
         self.labels = [label for label, _ in templates]
+        self.widths = [int(np.ceil(SLACK * len(_words(text)))) for _, text in templates]
         self.words = [sorted(set(_words(text)), key=lambda w: (frequencies.get(w, 0), w)) for _, text in templates]
         self.needed = [int(np.ceil(threshold * len(words) - 1e-9)) for words in self.words]
-        self.prefix: dict[int, list[tuple[int, int]]] = {}
-        for t, words in enumerate(self.words):
-            for place, word in enumerate(words[:len(words) - self.needed[t] + 1]):
-                self.prefix.setdefault(word, []).append((t, place))
-        self.prefix_words = np.array(sorted(self.prefix), dtype=np.uint64)
-
-    def matches(self, words: np.ndarray, lines: np.ndarray) -> list[tuple[int, int, float]]:
-        """All (first word of the block, template, containment) that reach the threshold."""
-        if not len(words) or not len(self.prefix_words):
+        self.prefixes = [words[:len(words) - needed + 1] for words, needed in zip(self.words, self.needed)]
+        self.vocabulary = np.array(sorted({w for words in self.words for w in words}), dtype=np.uint64)
+
+    def matches(self, words: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, float]]:
+        """(text, template, highest containment) of all that reach the threshold."""
+        if not len(words) or not len(self.vocabulary):
             return []
-        at = np.minimum(np.searchsorted(self.prefix_words, words), len(self.prefix_words) - 1)
-        hits = np.flatnonzero(self.prefix_words[at] == words)
-        stops = np.append(lines[1:], len(words))
-        first_shared: dict[tuple[int, int], int] = {}
-        for block, word in zip(np.searchsorted(lines, hits, side="right") - 1, words[hits].tolist()):
-            for t, place in self.prefix[word]:
-                key = (int(block), t)
-                first_shared[key] = min(place, first_shared.get(key, place))
+        at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+        hits = np.flatnonzero(self.vocabulary[at] == words)
+        hits = hits[np.argsort(at[hits], kind="stable")]
+        bounds = np.searchsorted(at[hits], np.arange(len(self.vocabulary) + 1))
+        places = {w: hits[bounds[i]:bounds[i + 1]] for i, w in enumerate(self.vocabulary.tolist())}
         found = []
-        for (block, t), place in first_shared.items():
-            begin, stop = int(lines[block]), int(stops[block])
-            if min(stop - begin, len(self.words[t]) - place) >= self.needed[t]:
-                shared = int(np.isin(self.words[t], words[begin:stop]).sum())
-                if shared >= self.needed[t]:
-                    found.append((begin, t, shared / len(self.words[t])))
+        for t, own in enumerate(self.words):
+            touched = np.concatenate([np.zeros(0, dtype=np.int64), *(places[w] for w in self.prefixes[t])])
+            if not len(touched):
+                continue
+            first = np.maximum(touched - self.widths[t] + 1, 0)
+            open_windows = np.bincount(first, minlength=len(words) + 1) - np.bincount(touched + 1, minlength=len(words) + 1)
+            begin = np.flatnonzero(np.cumsum(open_windows))
+            text = np.searchsorted(offsets, begin, side="right") - 1
+            stop = np.minimum(begin + self.widths[t], offsets[text + 1])
+            shared = np.zeros(len(begin), dtype=np.int64)
+            keep = stop - begin >= self.needed[t]
+            for seen, word in enumerate(own, 1):
+                begin, stop, text, shared = begin[keep], stop[keep], text[keep], shared[keep]
+                following = np.append(places[word], len(words))[np.searchsorted(places[word], begin)]
+                shared += following < stop
+                keep = shared + len(own) - seen >= self.needed[t]
+            best = np.zeros(len(offsets) - 1, dtype=np.int64)
+            np.maximum.at(best, text[keep], shared[keep])
+            found += [(i, t, int(best[i]) / len(own)) for i in np.flatnonzero(best).tolist()]
         return found
 
 
@@ -127,7 +128,7 @@ def license_report(docs: DataFrame, text_col: str = "text", templates: list[tupl
     and last_word: their smallest and largest start, null without any;
     base_labels: labels of those phrases; labels: those and the labels of all
     templates found, comma-joined in order; score: the highest share of a
-    template's words found in one line, 1 when a phrase occurs, else 0. Null
+    template's words found in one block, 1 when a phrase occurs, else 0. Null
     and empty texts have no words.
     """
     templates = TEMPLATES if templates is None else templates
@@ -137,7 +138,7 @@ def license_report(docs: DataFrame, text_col: str = "text", templates: list[tupl
     def scan(texts: pa.Array) -> pa.Array:
         rows = []
         for a, b in text_slices(texts):
-            words, offsets, lines = _split(texts.slice(a, b - a))
+            words, offsets = hash_words(texts.slice(a, b - a), ALPHANUMERIC)
             part = [[n, 0, None, None, set(), set(), 0.0] for n in np.diff(offsets).tolist()]
             for label, phrase in PHRASES:
                 starts = _phrase_starts(words, offsets, phrase)
@@ -149,8 +150,8 @@ def license_report(docs: DataFrame, text_col: str = "text", templates: list[tupl
                     row[3] = place if row[3] is None else max(row[3], place)
                     row[4].add(label)
                     row[6] = 1.0
-            for begin, t, share in index.matches(words, lines):
-                row = part[int(np.searchsorted(offsets, begin, side="right")) - 1]
+            for text, t, share in index.matches(words, offsets):
+                row = part[text]
                 row[5].add(index.labels[t])
                 row[6] = max(row[6], share)
             rows += part

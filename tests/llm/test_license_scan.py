@@ -1,3 +1,4 @@
+import math
 import re
 
 from pyspark.sql import functions as F
@@ -21,10 +22,10 @@ def brute_force(text, threshold=0.8):
                 starts.append(i)
                 base.add(label)
     labels, best = set(base), 1.0 if base else 0.0
-    for line in (text or "").split("\n"):
-        for label, template in TEMPLATES:
-            wanted = set(words(template))
-            share = len(wanted & set(words(line))) / len(wanted)
+    for label, template in TEMPLATES:
+        wanted, width = set(words(template)), math.ceil(1.25 * len(words(template)))
+        for i in range(len(own)):
+            share = len(wanted & set(own[i:i + width])) / len(wanted)
             if share >= threshold:
                 labels.add(label)
                 best = max(best, share)
@@ -46,6 +47,15 @@ def test_against_brute_force(spark):
     assert found == {i: brute_force(t) for i, t in enumerate(texts)}
 
 
+def test_notices_wrapped_over_lines(spark):
+    texts = [
+        ("bsd", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"),
+        ("mpl-2.0", " * This Source Code Form is subject to the terms of the Mozilla Public\r\n * License, v. 2.0. If a copy"),
+    ]
+    rows = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["labels"] for r in scan_licenses(rows).collect()} == {i: label for i, (label, _) in enumerate(texts)}
+
+
 def test_empty_table_and_repeated_rows(spark):
     rows = spark.createDataFrame([(1, "cc by"), (1, "cc by"), (None, "x")], "doc_id long, text string")
     assert scan_licenses(rows).filter(F.col("n_base") == 1).count() == 2
