@@ -2,7 +2,8 @@
 
 The blocks are windows of consecutive words, a little longer than the template
 they are compared with, wherever the lines break. A block matches a template
-when it holds at least a given share of the template's distinct words.
+when it holds at least a given share of the template's distinct words, among
+them every word that tells the template from notices of other licences.
 Template words are ordered by how often they occur in the whole corpus, rarest
 first; a block can only match if it holds one of the first few words in that
 order (prefix filter), has enough words (length filter), and can still reach
@@ -37,6 +38,9 @@ TEMPLATES: list[tuple[str, str]] = [
 PHRASES: list[tuple[str, str]] = [
     ("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved")]
 
+#: Words that tell one licence from another; a template that has them is not found without them.
+TELLING = "2 apache attribution general gnu lesser mit mozilla nc sa"
+
 #: Words of a block for each word of the template, which leaves room for a few inserted words.
 SLACK = 1.25
 
@@ -75,6 +79,7 @@ class TemplateIndex:
         self.words = [sorted(set(_words(text)), key=lambda w: (frequencies.get(w, 0), w)) for _, text in templates]
         self.needed = [int(np.ceil(threshold * len(words) - 1e-9)) for words in self.words]
         self.prefixes = [words[:len(words) - needed + 1] for words, needed in zip(self.words, self.needed)]
+        self.telling = set(_words(TELLING))
         self.vocabulary = np.array(sorted({w for words in self.words for w in words}), dtype=np.uint64)
 
     def matches(self, words: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, float]]:
@@ -103,6 +108,8 @@ class TemplateIndex:
                 following = np.append(places[word], len(words))[np.searchsorted(places[word], begin)]
                 shared += following < stop
                 keep = shared + len(own) - seen >= self.needed[t]
+                if word in self.telling:
+                    keep &= following < stop
             best = np.zeros(len(offsets) - 1, dtype=np.int64)
             np.maximum.at(best, text[keep], shared[keep])
             found += [(i, t, int(best[i]) / len(own)) for i in np.flatnonzero(best).tolist()]

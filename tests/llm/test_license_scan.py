@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from strata.llm.license_scan import PHRASES, TEMPLATES, scan_licenses
+from strata.llm.license_scan import PHRASES, TELLING, TEMPLATES, scan_licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -25,8 +25,9 @@ def brute_force(text, threshold=0.8):
     for label, template in TEMPLATES:
         wanted, width = set(words(template)), math.ceil(1.25 * len(words(template)))
         for i in range(len(own)):
-            share = len(wanted & set(own[i:i + width])) / len(wanted)
-            if share >= threshold:
+            shared = wanted & set(own[i:i + width])
+            share = len(shared) / len(wanted)
+            if share >= threshold and wanted & set(TELLING.split()) <= shared:
                 labels.add(label)
                 best = max(best, share)
     return (len(own), len(starts), min(starts, default=None), max(starts, default=None),
@@ -56,6 +57,21 @@ def test_notices_wrapped_over_lines(spark):
     assert {r["doc_id"]: r["labels"] for r in scan_licenses(rows).collect()} == {i: label for i, (label, _) in enumerate(texts)}
 
 
+def test_similar_notices_are_told_apart(spark):
+    texts = [
+        ("cc-by,cc-by-nc", "Licensed under CC BY-NC 4.0."),
+        ("cc-by,cc-by-sa", "Licensed under CC BY-SA 4.0."),
+        ("gpl", "under the terms of the GNU General Public License"),
+        ("gpl,lgpl", "under the terms of the GNU Lesser General Public License"),
+        ("", "It was released under the new driving license"),
+        ("", "The film was released in May under the old title. MIT " + "gave more " * 20 + "than a license"),
+        ("", "subject to the terms of the Eclipse Public License, v. 2.0"),
+        ("mit", "Distributed under the MIT License"),
+    ]
+    rows = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["labels"] for r in scan_licenses(rows).collect()} == {i: label for i, (label, _) in enumerate(texts)}
+
+
 def test_empty_table_and_repeated_rows(spark):
     rows = spark.createDataFrame([(1, "cc by"), (1, "cc by"), (None, "x")], "doc_id long, text string")
     assert scan_licenses(rows).filter(F.col("n_base") == 1).count() == 2
