@@ -9,6 +9,7 @@ from strata.llm import exact_dedup, length_buckets, license_scan, near_copies, n
 from strata.llm.language_id import LanguageModel
 from strata.llm.sampling import sample_per_group
 from strata.llm.toxicity import ToxicityModel
+from strata.llm.whitening import whiten
 from strata.sources.tables import read_table
 
 #: Documents of either label that the toxicity model learns from.
@@ -97,3 +98,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_copies.near_copy_groups(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding, one row each."""
+    rows = whiten(read_table(spark, tables_dir, "embeddings"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    return rows.select("vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id", (F.col("place") + 1).cast("int").alias("component"), "n", "deviation",
+        "part.whitened", "part.explained", "identity_error")
