@@ -172,6 +172,8 @@ def first_appearance_key(
     key_col: str,
     keep_nulls: bool = False,
     bucket_size: int = BUCKET_SIZE,
+    known: DataFrame | None = None,
+    last_key: int = 0,
 ) -> DataFrame:
     """Distinct values of ``value_cols`` with a dense 1..K surrogate key.
 
@@ -180,16 +182,22 @@ def first_appearance_key(
     (null equals null); otherwise rows with a null in any value column are
     left out. The per-value minimum is a map-side combined aggregate, so a
     value shared by a large share of rows costs no more than any other.
+
+    To extend a dimension, pass the rows it has as ``known`` and its highest
+    key as ``last_key``: only values not yet known are returned, with the keys
+    that follow.
     """
     src = df if keep_nulls else df.dropna(subset=list(value_cols))
     firsts = src.groupBy(*value_cols).agg(F.min(order_col).alias("_first"))
+    if known is not None:
+        firsts = join_null_safe(firsts, known.select(*value_cols), value_cols, "left_anti")
     keyed = assign_ordinals(
         firsts.withColumn("_bucket", F.floor(F.col("_first") / F.lit(bucket_size))),
         order=["_first"],
         bucket_cols=["_bucket"],
         out_col=key_col,
     )
-    return keyed.select(F.col(key_col).cast("long").alias(key_col), *value_cols)
+    return keyed.select((F.col(key_col) + F.lit(last_key)).cast("long").alias(key_col), *value_cols)
 
 
 def position_by(df: DataFrame, order: Sequence[Column], out_col: str) -> DataFrame:

@@ -30,6 +30,7 @@ from strata.plans import dashboard as dash
 from strata.plans.medallion import (
     CATEGORICAL,
     DIMENSIONS,
+    DIMENSION_VALUES,
     FACT,
     FACT_KEYS,
     MEASURES,
@@ -52,13 +53,7 @@ SHIPMENTS = "shipment_events"
 DEFAULT_RUN_AT = "2027-01-01T00:00:00+00:00"
 
 # Dimension tables and the surrogate key each holds.
-DIMENSION_KEYS = {
-    "dim_tiempo": "time_id",
-    "dim_activo": "asset_key",
-    "dim_estado_envio": "shipment_status_key",
-    "dim_trafico": "traffic_status_key",
-    "dim_demora": "delay_key",
-}
+DIMENSION_KEYS = {table: key for table, (key, _) in DIMENSION_VALUES.items()}
 
 
 def layer_paths(spark: SparkSession, tables_dir: str, run_at: str = DEFAULT_RUN_AT) -> LayerPaths:

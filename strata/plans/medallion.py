@@ -54,7 +54,15 @@ EVENT_GRAIN = ["Asset_ID", "Timestamp"]
 RULE_FLAG = "_dq_delay_reason_mismatch"
 OUTLIER_PREFIX = "_dq_outlier_"
 
-DIMENSIONS = ["dim_tiempo", "dim_activo", "dim_estado_envio", "dim_trafico", "dim_demora"]
+# Surrogate key and natural values of each dimension.
+DIMENSION_VALUES = {
+    "dim_tiempo": ("time_id", ["Timestamp"]),
+    "dim_activo": ("asset_key", ["Asset_ID"]),
+    "dim_estado_envio": ("shipment_status_key", ["Shipment_Status"]),
+    "dim_trafico": ("traffic_status_key", ["Traffic_Status"]),
+    "dim_demora": ("delay_key", ["Logistics_Delay", "Logistics_Delay_Reason"]),
+}
+DIMENSIONS = list(DIMENSION_VALUES)
 FACT = "fact_envio_evento"
 FACT_KEYS = ["_row_id", "time_id", "asset_key", "shipment_status_key", "traffic_status_key", "delay_key"]
 
@@ -167,18 +175,22 @@ def quality_report(silver: DataFrame, bronze_rows: int) -> DataFrame:
 
 # ---------------------------------------------------------------- gold
 
-def build_dimensions(silver: DataFrame) -> dict[str, DataFrame]:
-    """The five dimensions, each keyed 1..K by first appearance in silver."""
-    time_dim = first_appearance_key(silver, ["Timestamp"], "_row_id", "time_id")
-    parts = calendar_parts(F.col("Timestamp"))
-    return {
-        "dim_tiempo": time_dim.select("time_id", "Timestamp", *[v.alias(k) for k, v in parts.items()]),
-        "dim_activo": first_appearance_key(silver, ["Asset_ID"], "_row_id", "asset_key"),
-        "dim_estado_envio": first_appearance_key(silver, ["Shipment_Status"], "_row_id", "shipment_status_key"),
-        "dim_trafico": first_appearance_key(silver, ["Traffic_Status"], "_row_id", "traffic_status_key"),
-        "dim_demora": first_appearance_key(
-            silver, ["Logistics_Delay", "Logistics_Delay_Reason"], "_row_id", "delay_key", keep_nulls=True),
+def build_dimensions(silver: DataFrame, known: dict[str, DataFrame] | None = None,
+                     last_keys: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """The five dimensions, each keyed 1..K by first appearance in silver.
+
+    With the dimensions as they stand (``known``) and their highest keys, only
+    the members that silver adds are returned, keyed onwards.
+    """
+    known, last_keys = known or {}, last_keys or {}
+    dims = {
+        table: first_appearance_key(silver, values, "_row_id", key, keep_nulls=table == "dim_demora",
+                                    known=known.get(table), last_key=last_keys.get(table, 0))
+        for table, (key, values) in DIMENSION_VALUES.items()
     }
+    parts = calendar_parts(F.col("Timestamp"))
+    dims["dim_tiempo"] = dims["dim_tiempo"].select("time_id", "Timestamp", *[v.alias(k) for k, v in parts.items()])
+    return dims
 
 
 def build_fact(silver: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str, int] | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ def start_bronze_stream(
     schema: StructType,
     bronze_dir: str,
     checkpoint_dir: str,
-    files_per_trigger: int = 100,
+    files_per_trigger: int | None = 100,
     available_now: bool = True,
     file_col: str = "_landing_file",
     line_col: str = "_line",

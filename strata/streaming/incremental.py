@@ -13,12 +13,14 @@ to it; readers of batch N only look at batches before N.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from strata.functions import parse_event_timestamp
 from strata.operators.ordinals import file_order_row_id, join_null_safe
 from strata.plans.medallion import EVENT_GRAIN, RULE_FLAG, convert_types, deduplicate, flag_delay_reason
 from strata.session import join_path
@@ -50,41 +52,42 @@ class SilverMerge:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            earlier_counts = self._earlier(spark, "row_counts", batch_id)
-            offset = 0
-            if earlier_counts is not None:
-                offset = earlier_counts.agg(F.sum("rows")).first()[0] or 0
-            numbered = file_order_row_id(rows, self.file_col, self.line_col)
-            numbered = numbered.withColumn("_row_id", F.col("_row_id") + F.lit(offset))
-            kept = flag_delay_reason(deduplicate(convert_types(numbered)))
-            kept = kept.withColumn("_ym", F.date_format("Timestamp", "yyyyMM"))
-
-            earlier_keys = self._earlier(spark, "keys", batch_id)
-            if earlier_keys is not None:
-                months = [r[0] for r in kept.select("_ym").distinct().collect()]
-                touched = earlier_keys.where(F.col("_ym").isin(*[m for m in months if m is not None])
-                                             | (F.col("_ym").isNull() if None in months else F.lit(False)))
-                kept = join_null_safe(kept, touched.select(*EVENT_GRAIN, "_ym"),
-                                      [*EVENT_GRAIN, "_ym"], "left_anti")
-            inserted = kept.persist(StorageLevel.MEMORY_AND_DISK)
-
-            inserted.select(*SILVER_COLUMNS).write.mode("overwrite").parquet(self.path("silver", batch_id))
-            (inserted.select(*EVENT_GRAIN, "_ym").write.mode("overwrite").partitionBy("_ym")
-             .parquet(self.path("keys", batch_id)))
-            partial = inserted.where(F.col("Timestamp").isNotNull()).groupBy(
-                F.year("Timestamp").alias("year"), F.month("Timestamp").alias("month")).agg(
-                F.count(F.lit(1)).alias("events"),
-                F.sum("Waiting_Time").alias("sum_wait"), F.count("Waiting_Time").alias("n_wait"),
-                F.sum("Demand_Forecast").alias("sum_demand"), F.count("Demand_Forecast").alias("n_demand"))
-            partial.write.mode("overwrite").parquet(self.path("monthly_partials", batch_id))
-            # Written last: a batch counts as merged once its row count is stored.
-            (spark.createDataFrame([(rows.count(),)], "rows long")
-             .write.mode("overwrite").parquet(self.path("row_counts", batch_id)))
-            inserted.unpersist()
-        finally:
-            rows.unpersist()
+        earlier_counts = self._earlier(spark, "row_counts", batch_id)
+        offset = 0
+        if earlier_counts is not None:
+            offset = earlier_counts.agg(F.sum("rows")).first()[0] or 0
+        numbered = file_order_row_id(batch, self.file_col, self.line_col)
+        numbered = numbered.withColumn("_row_id", F.col("_row_id") + F.lit(offset))
+        kept = flag_delay_reason(deduplicate(convert_types(numbered)))
+        kept = kept.withColumn("_ym", F.date_format("Timestamp", "yyyyMM"))
+
+        earlier_keys = self._earlier(spark, "keys", batch_id)
+        if earlier_keys is not None:
+            months = [r[0] for r in batch.select(
+                F.date_format(parse_event_timestamp(F.col("Timestamp")), "yyyyMM")).distinct().collect()]
+            touched = earlier_keys.where(F.col("_ym").isin(*[m for m in months if m is not None])
+                                         | (F.col("_ym").isNull() if None in months else F.lit(False)))
+            kept = join_null_safe(kept, touched.select(*EVENT_GRAIN, "_ym"),
+                                  [*EVENT_GRAIN, "_ym"], "left_anti")
+
+        # Stored first; everything else is derived from the stored rows.
+        kept.select(*SILVER_COLUMNS).write.mode("overwrite").parquet(self.path("silver", batch_id))
+        inserted = self.inserted(spark, batch_id)
+        (inserted.select(*EVENT_GRAIN, F.date_format("Timestamp", "yyyyMM").alias("_ym"))
+         .write.mode("overwrite").partitionBy("_ym").parquet(self.path("keys", batch_id)))
+        partial = inserted.where(F.col("Timestamp").isNotNull()).groupBy(
+            F.year("Timestamp").alias("year"), F.month("Timestamp").alias("month")).agg(
+            F.count(F.lit(1)).alias("events"),
+            F.sum("Waiting_Time").alias("sum_wait"), F.count("Waiting_Time").alias("n_wait"),
+            F.sum("Demand_Forecast").alias("sum_demand"), F.count("Demand_Forecast").alias("n_demand"))
+        partial.write.mode("overwrite").parquet(self.path("monthly_partials", batch_id))
+        # Written last: a batch counts as merged once its row count is stored.
+        (spark.createDataFrame([(batch.count(),)], "rows long")
+         .write.mode("overwrite").parquet(self.path("row_counts", batch_id)))
+
+    def inserted(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that one batch added to silver."""
+        return spark.read.parquet(self.path("silver", batch_id))
 
     def silver(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path("silver")).select(*SILVER_COLUMNS)
@@ -102,12 +105,15 @@ def start_silver_merge(
     spark: SparkSession,
     landing_dir: str,
     schema: StructType,
-    merge: SilverMerge,
+    merge: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
-    files_per_trigger: int = 100,
+    files_per_trigger: int | None = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start merging landed files into ``merge``'s tables, batch by batch."""
+    """Start merging landed files batch by batch, with a ``SilverMerge`` or a ``StarMerge``.
+
+    Without ``files_per_trigger`` everything that has landed is one batch.
+    """
     rows = landed_rows(spark, landing_dir, schema, files_per_trigger)
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

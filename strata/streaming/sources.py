@@ -8,12 +8,15 @@ from pyspark.sql.types import StructType
 
 
 def landed_rows(spark: SparkSession, landing_dir: str, schema: StructType,
-                files_per_trigger: int = 100) -> DataFrame:
-    """Rows of Parquet files as they land in ``landing_dir``, oldest file first."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("latestFirst", "false")
-            .parquet(landing_dir))
+                files_per_trigger: int | None = 100) -> DataFrame:
+    """Rows of Parquet files as they land in ``landing_dir``, oldest file first.
+
+    Without ``files_per_trigger`` everything that has landed is one batch.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def batch_time_iso() -> Column:

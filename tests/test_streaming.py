@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.streaming.bronze_stream import start_bronze_stream
 from strata.streaming.incremental import SilverMerge, start_silver_merge
+from strata.streaming.star import StarMerge
 
 SCHEMA = ("_landing_file string, _line long, Timestamp string, Asset_ID string, Latitude double, "
           "Longitude double, Inventory_Level double, Shipment_Status string, Temperature double, "
@@ -78,3 +79,38 @@ def test_bronze_stream_appends_each_row_once(spark):
     assert out.count() == 6
     assert sorted(r[0] for r in out.groupBy("_source_file").count().select("count").collect()) == [3, 3]
     assert out.where(F.col("_ingested_at").endswith("+00:00")).count() == 6
+
+
+def test_star_keeps_its_keys_over_restarts_and_replays(spark):
+    root = "file://" + tempfile.mkdtemp(prefix="strata-stream-test-")
+    landing, ckpt, star = f"{root}/landing", f"{root}/checkpoint", StarMerge(f"{root}/tables")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    batches = [FILE_A, FILE_B]
+
+    def facts():
+        keys = star.table(spark, "fact_envio_evento").orderBy("_row_id")
+        return [tuple(r) for r in keys.select("_row_id", "time_id", "asset_key", "delay_key", "Waiting_Time").collect()]
+
+    def assets():
+        return {r["Asset_ID"]: r["asset_key"] for r in star.table(spark, "dim_activo").collect()}
+
+    spark.createDataFrame(batches[0], SCHEMA).write.mode("append").parquet(landing)
+    start_silver_merge(spark, landing, schema, star, ckpt, None).awaitTermination()
+    first = [(1, 1, 1, 1, 10.0), (2, None, 2, 1, 20.0)]
+    assert facts() == first and assets() == {"T1": 1, "T2": 2}
+
+    spark.createDataFrame(batches[1], SCHEMA).write.mode("append").parquet(landing)
+    start_silver_merge(spark, landing, schema, star, ckpt, None).awaitTermination()
+    both = [*first, (5, 2, 3, 1, 30.0)]
+    assert facts() == both and assets() == {"T1": 1, "T2": 2, "T3": 3}
+
+    # A batch repeated after a failure replaces its own rows.
+    star(spark.createDataFrame(batches[1], SCHEMA), 1)
+    assert facts() == both and assets() == {"T1": 1, "T2": 2, "T3": 3}
+
+    # Until a batch has its commit record, readers see the star as it was before.
+    late = StarMerge(f"{root}/tables")
+    late.path = lambda table, batch_id=None: (
+        f"{root}/elsewhere" if (table, batch_id) == ("commits", 2) else StarMerge.path(late, table, batch_id))
+    late(spark.createDataFrame([_row("c.csv", 2, "2024-03-01 08:00:00", "T9", 5.0)], SCHEMA), 2)
+    assert facts() == both and "T9" not in assets()
