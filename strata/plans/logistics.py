@@ -9,6 +9,8 @@ the input, so dashboards reuse the published star instead of rebuilding it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,9 @@ from strata.plans.medallion import (
     run_silver,
 )
 from strata.session import join_path, shared_root
-from strata.sources.layers import read_layer, write_layer
+from strata.sources.layers import read_layer, replace_if_valid, write_layer
+from strata.sources.records import typed_records
+from strata.sources.shipments import SHIPMENT_COLUMNS, check_schema
 from strata.sources.storage import is_committed
 from strata.sources.tables import fingerprint, read_table
 
@@ -63,7 +67,7 @@ def layer_paths(spark: SparkSession, tables_dir: str, run_at: str = DEFAULT_RUN_
 
 
 def shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, SHIPMENTS)
+    return check_schema(read_table(spark, tables_dir, SHIPMENTS))
 
 
 def ensure_bronze(spark: SparkSession, tables_dir: str, run_at: str = DEFAULT_RUN_AT) -> LayerPaths:
@@ -350,6 +354,21 @@ def landing_folder_ingest(spark: SparkSession, tables_dir: str, run_at: str = DE
     return _landing_bronze(spark, tables_dir, False, run_at)
 
 
+def load_landing_records(lines: DataFrame, path: str, run_at: str = DEFAULT_RUN_AT) -> DataFrame:
+    """Replace the bronze table at ``path`` by the records of the landing lines, under the declared schema.
+
+    On data that doesn't fit, the run fails naming the file, and the table stays as it was.
+    """
+    replace_if_valid(typed_records(lines, SHIPMENT_COLUMNS, run_at), path, f"{path}-{uuid.uuid4().hex}")
+    return lines.sparkSession.read.parquet(path)
+
+
+def landing_schema_ingest(spark: SparkSession, tables_dir: str, run_at: str = DEFAULT_RUN_AT) -> DataFrame:
+    """Every landing CSV file as bronze with the declared schema; quoted text may hold line breaks."""
+    root = join_path(shared_root(spark), "strata", "landing", fingerprint(spark, tables_dir, [LANDING]))
+    return load_landing_records(read_table(spark, tables_dir, LANDING), join_path(root, "bronze_records"), run_at)
+
+
 # ------------------------------------------------------------ arrival lateness
 
 # Landing files are named logistics_YYYYMMDD_NNN.csv after their arrival day.

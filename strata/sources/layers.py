@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from strata.sources.tables import MissingInputError
+from strata.sources.tables import InvalidInputError, MissingInputError
 
 
 def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -30,6 +30,21 @@ def write_layer_counted(df: DataFrame, path: str, partition_by: list[str] | None
     return int(seen.get["rows"])
 
 
+def replace_if_valid(df: DataFrame, path: str, staging: str, problem_col: str = "_problem") -> None:
+    """Replace a table by ``df`` without its problem column, unless that names a problem.
+
+    The rows are written to the new folder ``staging`` first and judged by
+    that same job. If any has a problem, the run fails with the first one in
+    text order and the previous table stays.
+    """
+    seen = Observation(f"problems_{uuid.uuid4().hex}")
+    df.observe(seen, F.min(problem_col).alias("first")).drop(problem_col).write.parquet(staging)
+    first = seen.get["first"]
+    if first is not None:
+        raise InvalidInputError(first)
+    write_layer(df.sparkSession.read.parquet(staging), path)
+
+
 def read_layer(spark: SparkSession, path: str, produced_by: str) -> DataFrame:
     """Read a layer written by an earlier step.
 

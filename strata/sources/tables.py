@@ -15,6 +15,10 @@ class MissingInputError(FileNotFoundError):
     """An input table or an earlier layer is not where it should be."""
 
 
+class InvalidInputError(ValueError):
+    """Input data doesn't fit its declared schema."""
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return join_path(tables_dir, f"{name}.parquet")
 
@@ -28,13 +32,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _code_identity() -> str:
-    """Digest of this package's source, so layers built by other code are not reused."""
+    """Digest of the source that derives layers, so layers built by other code are not reused."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     h = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for f in sorted(files):
+    for part in ("functions", "operators", "plans", "sources"):
+        for f in sorted(os.listdir(os.path.join(root, part))):
             if f.endswith(".py"):
-                with open(os.path.join(folder, f), "rb") as fh:
+                with open(os.path.join(root, part, f), "rb") as fh:
                     h.update(f.encode())
                     h.update(fh.read())
     return h.hexdigest()
