@@ -1,8 +1,10 @@
 """Dashboard measures over the gold star.
 
 An event is a fact row; its attributes come from the dimensions through the
-surrogate keys. A query joins only the dimensions it reads, then evaluates
-its measures in one ``groupBy().agg()``.
+surrogate keys. Measures are kept as sums that can be merged: the fact is
+first summed per surrogate key, so the dimensions that a query reads are
+joined to the sums and not to every event, and the sums are then merged per
+attribute value.
 
 Filter rules follow the dashboard: the shipment-status counts replace any
 status slicer with their own status (they see every status), and the asset
@@ -45,6 +47,10 @@ STATUS_MEASURES = {
 }
 
 
+def _in(name: str, values: Sequence | None) -> Column:
+    return F.lit(True) if values is None else F.coalesce(F.col(name).isin(*values), F.lit(False))
+
+
 @dataclass
 class Star:
     """The gold tables: the event fact and its dimensions by table name."""
@@ -87,51 +93,73 @@ class Slicers:
             out.append("month")
         return out
 
+    def status(self) -> Column:
+        """Condition of the status slicer; a null status matches no selection."""
+        return _in("Shipment_Status", self.statuses)
+
+    def all_but_status(self) -> Column:
+        """Condition of the other slicers."""
+        return _in("Asset_ID", self.assets) & _in("year", self.years) & _in("month", self.months)
 
-def _in(col: Column, values: Sequence | None) -> Column:
-    if values is None:
-        return F.lit(True)
-    return F.coalesce(col.isin(*values), F.lit(False))
 
+# Fact columns that the measures sum or average.
+SUMMED = ["Waiting_Time", "User_Transaction_Amount", "Asset_Utilization", "Inventory_Level", "Demand_Forecast"]
 
-def event_measures(where: Column | None = None, with_status_counts: bool = True,
-                   status_where: Column | None = None) -> list[Column]:
-    """The event measures as aggregate columns.
 
-    ``where`` restricts the events a measure sees; ``status_where`` is the
-    restriction for the three status counts (which ignore a status slicer).
+def event_cells(star: Star, attributes: Sequence[str], slicers: Slicers | None = None) -> DataFrame:
+    """Mergeable sums of the events per value of ``attributes``, under all slicers but the one on status.
+
+    Columns: events, delayed, mismatched (undelayed with a reason), and for
+    each summed fact column its sum and its number of values.
     """
-    cond = where if where is not None else F.lit(True)
-    s_cond = status_where if status_where is not None else F.lit(True)
-
-    def keep(c: str) -> Column:
-        return F.when(cond, F.col(c))
-
-    total = F.count_if(cond)
-    delayed = F.count_if(cond & F.col("Logistics_Delay"))
-    aggs = [
-        total.alias("total_events"),
-        F.avg(keep("Waiting_Time")).alias("avg_wait"),
-        F.sum(keep("User_Transaction_Amount")).alias("transaction_amount"),
-        F.avg(keep("Asset_Utilization")).alias("avg_utilization"),
-        F.avg(keep("Inventory_Level")).alias("avg_inventory"),
-        F.sum(keep("Demand_Forecast")).alias("total_demand"),
-        F.avg(keep("Demand_Forecast")).alias("avg_demand"),
-        delayed.alias("delayed_events"),
-        F.try_divide(delayed, total).cast("double").alias("delay_rate"),
-        (total - delayed).alias("undelayed_events"),
-        F.count_if(cond & ~F.col("Logistics_Delay") & is_non_empty(F.col("Logistics_Delay_Reason")))
-        .alias("reason_mismatch_events"),
+    s = slicers or Slicers()
+    needed = list(dict.fromkeys([*attributes, "Logistics_Delay", "Logistics_Delay_Reason",
+                                 *[a for a in s.needs() if a != "Shipment_Status"]]))
+    keys = list(dict.fromkeys(ATTRIBUTE_HOME[a][1] for a in needed))
+    per_key = star.fact.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("events"),
+        *[F.sum(c).alias(f"sum_{c}") for c in SUMMED], *[F.count(c).alias(f"n_{c}") for c in SUMMED])
+    named = Star(per_key, star.dims).events(needed).where(s.all_but_status())
+    reason = is_non_empty(F.col("Logistics_Delay_Reason"))
+    return named.groupBy(*attributes).agg(
+        F.sum("events").alias("events"),
+        F.sum(F.when(F.col("Logistics_Delay"), F.col("events"))).alias("delayed"),
+        F.sum(F.when(~F.col("Logistics_Delay") & reason, F.col("events"))).alias("mismatched"),
+        *[F.sum(f"{kind}_{c}").alias(f"{kind}_{c}") for c in SUMMED for kind in ("sum", "n")])
+
+
+def merged_measures(keep: Column | None = None) -> list[Column]:
+    """The event measures as aggregates over cells; ``keep`` restricts the cells they see."""
+    seen = F.lit(True) if keep is None else keep
+
+    def total(name: str) -> Column:
+        return F.sum(F.when(seen, F.col(name)))
+
+    def count(name: str) -> Column:
+        return F.coalesce(total(name), F.lit(0))
+
+    def mean(name: str) -> Column:
+        return F.try_divide(total(f"sum_{name}"), total(f"n_{name}"))
+
+    return [
+        count("events").alias("total_events"),
+        mean("Waiting_Time").alias("avg_wait"),
+        total("sum_User_Transaction_Amount").alias("transaction_amount"),
+        mean("Asset_Utilization").alias("avg_utilization"),
+        mean("Inventory_Level").alias("avg_inventory"),
+        total("sum_Demand_Forecast").alias("total_demand"),
+        mean("Demand_Forecast").alias("avg_demand"),
+        count("delayed").alias("delayed_events"),
+        F.try_divide(count("delayed"), count("events")).alias("delay_rate"),
+        (count("events") - count("delayed")).alias("undelayed_events"),
+        count("mismatched").alias("reason_mismatch_events"),
     ]
-    if with_status_counts:
-        aggs += [
-            F.count_if(s_cond & (F.col("Shipment_Status") == F.lit(v))).alias(name)
-            for name, v in STATUS_MEASURES.items()
-        ]
-    return aggs
 
 
-MEASURE_ATTRIBUTES = ["Logistics_Delay", "Logistics_Delay_Reason", "Shipment_Status"]
+def status_counts() -> list[Column]:
+    """Events of each shipment status as aggregates over cells, whatever status is sliced."""
+    return [F.coalesce(F.sum(F.when(F.col("Shipment_Status") == F.lit(v), F.col("events"))), F.lit(0)).alias(name)
+            for name, v in STATUS_MEASURES.items()]
 
 
 def asset_count(star: Star, assets: Sequence[str] | None = None) -> DataFrame:
@@ -145,73 +173,108 @@ def asset_count(star: Star, assets: Sequence[str] | None = None) -> DataFrame:
 def dashboard_measures(star: Star, slicers: Slicers | None = None) -> DataFrame:
     """All fifteen measures in one row, under optional slicers."""
     s = slicers or Slicers()
-    ev = star.events(sorted(set(MEASURE_ATTRIBUTES + s.needs()), key=list(ATTRIBUTE_HOME).index))
-    others = _in(F.col("Asset_ID"), s.assets) if s.assets is not None else F.lit(True)
-    if s.years is not None:
-        others = others & _in(F.col("year"), s.years)
-    if s.months is not None:
-        others = others & _in(F.col("month"), s.months)
-    status = _in(F.col("Shipment_Status"), s.statuses) if s.statuses is not None else F.lit(True)
-    measures = ev.where(others).agg(*event_measures(where=status))
+    cells = event_cells(star, ["Shipment_Status"], s)
+    measures = cells.agg(*merged_measures(s.status()), *status_counts())
     return measures.withColumn("total_assets", asset_count(star, s.assets).scalar())
 
 
-def measures_by(star: Star, group_attrs: Sequence[str], with_status_counts: bool = True) -> DataFrame:
-    """Event measures per value of the given attributes (null forms its own group)."""
-    attrs = list(dict.fromkeys([*group_attrs, *MEASURE_ATTRIBUTES]))
-    ev = star.events(attrs)
-    return ev.groupBy(*group_attrs).agg(*event_measures(with_status_counts=with_status_counts))
+def measures_by(star: Star, group_attrs: Sequence[str], slicers: Slicers | None = None) -> DataFrame:
+    """Event measures per value of the given attributes, null being a value, where any event matches the slicers.
+
+    The status counts replace every filter on status, that of the row
+    included: they are taken over the row's other attributes, so all statuses
+    of, say, one month show the same three counts.
+    """
+    s = slicers or Slicers()
+    others = [a for a in group_attrs if a != "Shipment_Status"]
+    cells = event_cells(star, [*others, "Shipment_Status"], s)
+    any_status = Window.partitionBy(*others)
+    counted = cells.withColumns({
+        name: F.sum(F.when(F.col("Shipment_Status") == F.lit(v), F.col("events")).otherwise(0)).over(any_status)
+        for name, v in STATUS_MEASURES.items()})
+    return counted.where(s.status()).groupBy(*group_attrs).agg(
+        *merged_measures(), *[F.first(name).alias(name) for name in STATUS_MEASURES])
 
 
-def fleet_summary(star: Star, target: float = 80.0) -> DataFrame:
+def fleet_summary(star: Star, slicers: Slicers | None = None, target: float = 80.0) -> DataFrame:
     """Mean utilization against a target, asset count and the three status counts."""
-    ev = star.events(["Shipment_Status"])
-    panel = ev.agg(
-        F.avg("Asset_Utilization").alias("avg_utilization"),
-        *[F.count_if(F.col("Shipment_Status") == F.lit(v)).alias(n) for n, v in STATUS_MEASURES.items()],
-    )
-    return panel.select("avg_utilization", F.lit(float(target)).alias("utilization_target"),
-                        asset_count(star).scalar().alias("total_assets"), *STATUS_MEASURES)
+    return dashboard_measures(star, slicers).select(
+        "avg_utilization", F.lit(float(target)).alias("utilization_target"), "total_assets", *STATUS_MEASURES)
 
 
-def delay_breakdown(star: Star) -> DataFrame:
+def delay_breakdown(star: Star, slicers: Slicers | None = None) -> DataFrame:
     """Delayed and undelayed event counts and the delay rate."""
-    ev = star.events(["Logistics_Delay"])
-    total = F.count(F.lit(1))
-    delayed = F.count_if(F.col("Logistics_Delay"))
-    return ev.agg(delayed.alias("delayed_events"), (total - delayed).alias("undelayed_events"),
-                  F.try_divide(delayed, total).cast("double").alias("delay_rate"))
+    return dashboard_measures(star, slicers).select("delayed_events", "undelayed_events", "delay_rate")
 
 
-def traffic_share(star: Star) -> DataFrame:
-    """Events per traffic status and each status's share of all events."""
-    per = star.events(["Traffic_Status"]).groupBy("Traffic_Status").agg(
-        F.count(F.lit(1)).alias("events"))
+def traffic_share(star: Star, slicers: Slicers | None = None) -> DataFrame:
+    """Events per traffic status and each status's share of all of them."""
+    s = slicers or Slicers()
+    per = event_cells(star, ["Traffic_Status", "Shipment_Status"], s).where(s.status()).groupBy("Traffic_Status").agg(
+        F.sum("events").alias("events"))
     # The grouped table has one row per traffic status, so one window over it is small.
     return per.withColumn("share", F.col("events") / F.sum("events").over(Window.partitionBy()))
 
 
-def kpi_cards(star: Star) -> DataFrame:
+def kpi_cards(star: Star, slicers: Slicers | None = None) -> DataFrame:
     """Mean waiting time, mean inventory and mean forecast demand."""
-    return star.fact.agg(F.avg("Waiting_Time").alias("avg_wait"),
-                         F.avg("Inventory_Level").alias("avg_inventory"),
-                         F.avg("Demand_Forecast").alias("avg_demand"))
+    return dashboard_measures(star, slicers).select("avg_wait", "avg_inventory", "avg_demand")
 
 
-def monthly_trend(star: Star) -> DataFrame:
-    """Events, mean wait and mean demand by year and month (null time is one group)."""
-    return star.events(["year", "month"]).groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.avg("Waiting_Time").alias("avg_wait"),
-        F.avg("Demand_Forecast").alias("avg_demand"),
-    )
+def monthly_trend(star: Star, slicers: Slicers | None = None, by_year: bool = True) -> DataFrame:
+    """Events, mean wait and mean demand by year and month, or by calendar month (null time is one group)."""
+    s, period = slicers or Slicers(), ["year", "month"] if by_year else ["month"]
+    cells = event_cells(star, [*period, "Shipment_Status"], s).where(s.status())
+    return cells.groupBy(*period).agg(*merged_measures()).select(
+        *period, F.col("total_events").alias("events"), "avg_wait", "avg_demand")
+
 
+# Measures of the dashboard's panels; the first three have one row each.
+PANELS = {
+    "fleet": ["avg_utilization", "utilization_target", "total_assets", *STATUS_MEASURES],
+    "delivery": ["delayed_events", "undelayed_events", "delay_rate"],
+    "kpi": ["avg_wait", "avg_inventory", "avg_demand"],
+    "traffic": ["events", "share"],
+    "trend": ["avg_wait", "avg_demand"],
+}
+
+
+def dashboard_page(star: Star, slicers: Slicers | None = None, target: float = 80.0) -> DataFrame:
+    """Every panel of the page under one choice of slicers: panel, member, measure, value.
 
-def geo_points(star: Star) -> DataFrame:
+    All panels are grouping sets of one table of cells, so the fact is read
+    once. Traffic statuses and calendar months without sliced events have no rows.
+    """
+    s = slicers or Slicers()
+    cells = event_cells(star, ["Traffic_Status", "month", "Shipment_Status"], s)
+    # An empty cell keeps the single-row panels when no event matches.
+    cells = cells.unionByName(star.fact.sparkSession.range(1).select(F.lit(0).cast("long").alias("events")), True)
+    sets = cells.groupingSets([[], ["Traffic_Status"], ["month"]], "Traffic_Status", "month").agg(
+        F.grouping("Traffic_Status").alias("no_traffic"), F.grouping("month").alias("no_month"),
+        *merged_measures(s.status()), *status_counts())
+    sets = sets.withColumns({
+        "total_assets": asset_count(star, s.assets).scalar(), "utilization_target": F.lit(float(target)),
+        "events": F.col("total_events"),
+        "share": F.try_divide("total_events", F.sum("total_events").over(Window.partitionBy("no_traffic", "no_month")))})
+
+    def rows(panels: Sequence[str], member: Column) -> Column:
+        return F.array(*[F.struct(F.lit(p).alias("panel"), member.cast("string").alias("member"), F.lit(m).alias("measure"),
+                                  F.col(m).cast("double").alias("value")) for p in panels for m in PANELS[p]])
+
+    has_events = F.col("total_events") > 0
+    return sets.select(F.explode(
+        F.when((F.col("no_traffic") == 1) & (F.col("no_month") == 1), rows(["fleet", "delivery", "kpi"], F.lit(None)))
+        .when((F.col("no_month") == 1) & has_events, rows(["traffic"], F.col("Traffic_Status")))
+        .when((F.col("no_traffic") == 1) & has_events & F.col("month").isNotNull(), rows(["trend"], F.col("month")))
+    ).alias("row")).select("row.*")
+
+
+def geo_points(star: Star, slicers: Slicers | None = None) -> DataFrame:
     """Position of each located event with its shipment status."""
+    s = slicers or Slicers()
     located = star.fact.where(F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull())
-    return Star(located, star.dims).events(["Shipment_Status"]).select(
-        "_row_id", "Latitude", "Longitude", "Shipment_Status")
+    events = Star(located, star.dims).events(list(dict.fromkeys(["Shipment_Status", *s.needs()])))
+    return events.where(s.all_but_status() & s.status()).select("_row_id", "Latitude", "Longitude", "Shipment_Status")
 
 
 def delay_by_weekday_hour(star: Star) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.quality import orphan_count, repeated_keys
+from strata.operators.sequences import consecutive_values
 from strata.operators.stats import (
     approx_quantiles,
     boxplot_stats,
@@ -212,6 +213,37 @@ def measures_by_asset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dash.measures_by(star(spark, tables_dir), ["Asset_ID"])
 
 
+def measures_by_month_status(spark: SparkSession, tables_dir: str, assets=None, statuses=("Delivered", "Delayed"),
+                             years=(2025,), months=None) -> DataFrame:
+    """All measures by month and shipment status under slicers (default: two statuses in 2025).
+
+    The three status counts ignore the status slicer and the row's own status.
+    """
+    s = star(spark, tables_dir)
+    rows = dash.measures_by(s, ["year", "month", "Shipment_Status"], dash.Slicers(assets, statuses, years, months))
+    return rows.withColumn("total_assets", dash.asset_count(s, assets).scalar())
+
+
+def dashboard_page(spark: SparkSession, tables_dir: str, assets=None, statuses=("Delivered", "In Transit"),
+                   years=(2025,), months=None) -> DataFrame:
+    """The dashboard's panels under one choice of slicers (default: two statuses in 2025).
+
+    The map panel's points under the same slicers are written beside the star as ``dashboard_map``.
+    """
+    s, slicers = star(spark, tables_dir), dash.Slicers(assets, statuses, years, months)
+    write_layer(dash.geo_points(s, slicers), layer_paths(spark, tables_dir).gold("dashboard_map"))
+    return dash.dashboard_page(s, slicers)
+
+
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per truck, how often its shipment status changed from one value to another between consecutive events."""
+    known = silver_rows(spark, tables_dir).dropna(subset=["Asset_ID", "Timestamp", "Shipment_Status"])
+    steps = consecutive_values(known, "Asset_ID", "Timestamp", F.date_trunc("month", "Timestamp"), "Shipment_Status")
+    return steps.where("before <> after").groupBy(
+        "Asset_ID", F.col("before").alias("from_status"), F.col("after").alias("to_status")).agg(
+        F.sum("times").alias("transitions"))
+
+
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, mean wait and mean demand by year and month of the event."""
     return dash.monthly_trend(star(spark, tables_dir))

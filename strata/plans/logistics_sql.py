@@ -404,3 +404,54 @@ SELECT b.landing_date, bronze_rows, COALESCE(silver_rows, 0) AS silver_rows,
   COALESCE(rule_mismatches, 0) AS rule_mismatches, COALESCE(timestamp_unparseable, 0) AS timestamp_unparseable,
   COALESCE(outlier_rows, 0) AS outlier_rows
 FROM b LEFT JOIN s USING (landing_date)"""
+
+MEASURES_BY_MONTH_STATUS = "WITH " + GOLD_CTES + f""",
+sliced AS (SELECT * FROM events WHERE year IN (2025)),
+months AS (
+  SELECT year, month, count_if(Shipment_Status = 'Delivered') AS delivered_events,
+    count_if(Shipment_Status = 'In Transit') AS in_transit_events,
+    count_if(Shipment_Status = 'Delayed') AS delayed_status_events
+  FROM sliced GROUP BY ALL
+),
+per AS (
+  SELECT year, month, Shipment_Status, {_EVENT_MEASURES}
+  FROM sliced WHERE Shipment_Status IN ('Delivered', 'Delayed') GROUP BY year, month, Shipment_Status
+)
+SELECT per.* EXCLUDE (delivered_events, in_transit_events, delayed_status_events),
+  months.delivered_events, months.in_transit_events, months.delayed_status_events,
+  (SELECT count(*) FROM dim_activo) AS total_assets
+FROM per JOIN months USING (year, month)"""
+
+DASHBOARD_PAGE = "WITH " + GOLD_CTES + """,
+in_year AS (SELECT * FROM events WHERE year = 2025),
+sliced AS (SELECT * FROM in_year WHERE Shipment_Status IN ('Delivered', 'In Transit')),
+totals AS (
+  SELECT avg(Asset_Utilization) AS avg_utilization, avg(Waiting_Time) AS avg_wait,
+    avg(Inventory_Level) AS avg_inventory, avg(Demand_Forecast) AS avg_demand,
+    count_if(Logistics_Delay) AS delayed, count(*) AS events FROM sliced
+)
+SELECT 'fleet' AS panel, NULL::VARCHAR AS member, 'avg_utilization' AS measure, avg_utilization AS value FROM totals
+UNION ALL SELECT 'fleet', NULL, 'utilization_target', 80
+UNION ALL SELECT 'fleet', NULL, 'total_assets', count(*) FROM dim_activo
+UNION ALL SELECT 'fleet', NULL, 'delivered_events', count_if(Shipment_Status = 'Delivered') FROM in_year
+UNION ALL SELECT 'fleet', NULL, 'in_transit_events', count_if(Shipment_Status = 'In Transit') FROM in_year
+UNION ALL SELECT 'fleet', NULL, 'delayed_status_events', count_if(Shipment_Status = 'Delayed') FROM in_year
+UNION ALL SELECT 'delivery', NULL, 'delayed_events', delayed FROM totals
+UNION ALL SELECT 'delivery', NULL, 'undelayed_events', events - delayed FROM totals
+UNION ALL SELECT 'delivery', NULL, 'delay_rate', CASE WHEN events > 0 THEN delayed / events END FROM totals
+UNION ALL SELECT 'kpi', NULL, 'avg_wait', avg_wait FROM totals
+UNION ALL SELECT 'kpi', NULL, 'avg_inventory', avg_inventory FROM totals
+UNION ALL SELECT 'kpi', NULL, 'avg_demand', avg_demand FROM totals
+UNION ALL SELECT 'traffic', Traffic_Status, 'events', count(*) FROM sliced GROUP BY Traffic_Status
+UNION ALL SELECT 'traffic', Traffic_Status, 'share', count(*) / (SELECT events FROM totals) FROM sliced GROUP BY Traffic_Status
+UNION ALL SELECT 'trend', month::VARCHAR, 'avg_wait', avg(Waiting_Time) FROM sliced GROUP BY month
+UNION ALL SELECT 'trend', month::VARCHAR, 'avg_demand', avg(Demand_Forecast) FROM sliced GROUP BY month"""
+
+STATUS_TRANSITIONS = "WITH " + SILVER_CTES + """,
+steps AS (
+  SELECT Asset_ID, Shipment_Status AS to_status,
+    lag(Shipment_Status) OVER (PARTITION BY Asset_ID ORDER BY "Timestamp") AS from_status
+  FROM silver WHERE Asset_ID IS NOT NULL AND "Timestamp" IS NOT NULL AND Shipment_Status IS NOT NULL
+)
+SELECT Asset_ID, from_status, to_status, count(*) AS transitions
+FROM steps WHERE from_status <> to_status GROUP BY ALL"""

@@ -194,6 +194,36 @@ def sales_rollup_branch_period(spark: SparkSession, tables_dir: str) -> DataFram
                           "monto_vendido")
 
 
+# Places of each reporting level, widest last.
+LEVEL_PLACES = {"city": ["provincia", "ciudad"], "province": ["provincia"], "chain": []}
+
+
+def consolidate_sales(sales: DataFrame, branches: DataFrame) -> DataFrame:
+    """Units and amount by city, province and chain, each per month, quarter and year; returns subtract.
+
+    Sales are summed per branch and month before the branch lookup; all nine
+    totals are grouping sets of that table. Lines of an unknown branch have no
+    city or province, but count in the chain.
+    """
+    per = sales_by_branch_period(sales, branches, "month").drop("nombre_sucursal")
+    placed = lookup_join(per, branches.select("id_sucursal", "provincia", "ciudad"), ["id_sucursal"])
+    columns = ["provincia", "ciudad", "anio", "trimestre", "mes"]
+    sets = [[*places, *parts] for places in LEVEL_PLACES.values() for parts in GRAIN_PARTS.values()]
+    totals = placed.groupingSets(sets, *columns).agg(
+        *[F.grouping(c).alias(f"no_{c}") for c in columns],
+        F.sum("unidades").cast("long").alias("unidades"), F.sum("monto_vendido").cast(AMOUNT).alias("monto_vendido"))
+    level = F.when(F.col("no_provincia") == 1, "chain").when(F.col("no_ciudad") == 1, "province").otherwise("city")
+    grain = F.when(F.col("no_trimestre") == 1, "year").when(F.col("no_mes") == 1, "quarter").otherwise("month")
+    return totals.select(level.alias("level"), "provincia", "ciudad", grain.alias("grain"), "anio", "trimestre", "mes",
+                         "unidades", "monto_vendido")
+
+
+def sales_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The branches' sales consolidated by city, by province and for the chain, per month, quarter and year."""
+    sales, _, branches = _read(spark, tables_dir)
+    return consolidate_sales(sales, branches)
+
+
 def sales_by_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units and amount by laboratory, product type, province and year."""
     sales, products, branches = _read(spark, tables_dir)

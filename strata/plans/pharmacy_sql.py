@@ -85,3 +85,23 @@ SELECT id_sucursal, anio, tipo, unidades,
   CASE WHEN sum(unidades) OVER (PARTITION BY id_sucursal, anio) <> 0
        THEN unidades / sum(unidades) OVER (PARTITION BY id_sucursal, anio) END AS unit_share
 FROM mix"""
+
+SALES_CONSOLIDATION = """
+WITH placed AS (
+  SELECT b.provincia, b.ciudad, year(fecha_venta)::INT AS anio, quarter(fecha_venta)::INT AS trimestre,
+    month(fecha_venta)::INT AS mes, unidades, monto_vendido
+  FROM pharmacy_sales s LEFT JOIN pharmacy_branches b USING (id_sucursal)
+),
+levels AS (
+  SELECT 'city' AS level, * FROM placed
+  UNION ALL SELECT 'province', * REPLACE (NULL AS ciudad) FROM placed
+  UNION ALL SELECT 'chain', * REPLACE (NULL AS ciudad, NULL AS provincia) FROM placed
+),
+periods AS (
+  SELECT 'month' AS grain, * FROM levels
+  UNION ALL SELECT 'quarter', * REPLACE (NULL AS mes) FROM levels
+  UNION ALL SELECT 'year', * REPLACE (NULL AS mes, NULL AS trimestre) FROM levels
+)
+SELECT level, provincia, ciudad, grain, anio, trimestre, mes, sum(unidades)::BIGINT AS unidades,
+  sum(monto_vendido)::DECIMAL(28,2) AS monto_vendido
+FROM periods GROUP BY ALL"""

@@ -189,6 +189,36 @@ def pizza_revenue_by_month_category(spark: SparkSession, tables_dir: str) -> Dat
     )
 
 
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of pizzas that share an order, with the orders of each and their lift.
+
+    Lift is how much more often the pair occurs than if pizzas were ordered
+    independently. An order's pizzas are a set no larger than the menu, so
+    repeated lines and very long orders add nothing to the pairs counted.
+    """
+    baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("pizza_name")).alias("pizzas"))
+    # Each pizza is also paired with itself, which counts its orders.
+    pairs = (
+        baskets.select("pizzas", F.posexplode("pizzas").alias("place", "pizza_a"))
+        .select("pizza_a", F.explode(F.expr("slice(pizzas, place + 1, size(pizzas))")).alias("pizza_b"))
+        .groupBy("pizza_a", "pizza_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    alone = pairs.where("pizza_a = pizza_b")
+    counted = pairs.where("pizza_a <> pizza_b")
+    for side in ("a", "b"):
+        counted = counted.join(alone.select(F.col("pizza_a").alias(f"pizza_{side}"),
+                                            F.col("orders_together").alias(f"orders_{side}")), f"pizza_{side}")
+    orders_in_all = lines.agg(F.count_distinct("order_id")).scalar()
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return counted.select("pizza_a", "pizza_b", "orders_together", "orders_a", "orders_b",
+                          (F.col("orders_together") * orders_in_all / chance).alias("lift"))
+
+
+def pizza_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pizzas are ordered together, and how much more often than by chance."""
+    return bought_together(orders(spark, tables_dir))
+
+
 def pizza_eda_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole exploration: profile, clean, analyse; returns the cleaned lines.
 

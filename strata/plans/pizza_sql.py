@@ -130,3 +130,13 @@ PIZZA_REVENUE_BY_MONTH_CATEGORY = "WITH " + CLEAN_CTE + """
 SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month, pizza_category,
   count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS pizzas, sum(total_price) AS revenue
 FROM clean GROUP BY 1, 2, 3"""
+
+PIZZA_BOUGHT_TOGETHER = """
+WITH items AS (SELECT DISTINCT order_id, pizza_name FROM pizza_orders),
+sold AS (SELECT pizza_name, count(*) AS orders FROM items GROUP BY 1)
+SELECT a.pizza_name AS pizza_a, b.pizza_name AS pizza_b, count(*) AS orders_together,
+  any_value(x.orders) AS orders_a, any_value(y.orders) AS orders_b,
+  count(*) * (SELECT count(DISTINCT order_id) FROM pizza_orders) / (any_value(x.orders)::DOUBLE * any_value(y.orders)) AS lift
+FROM items a JOIN items b ON a.order_id = b.order_id AND a.pizza_name < b.pizza_name
+JOIN sold x ON x.pizza_name = a.pizza_name JOIN sold y ON y.pizza_name = b.pizza_name
+GROUP BY 1, 2"""

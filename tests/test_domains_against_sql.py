@@ -23,6 +23,7 @@ CASES = [
     (pizza.pizza_first_rows, pizza_sql.PIZZA_FIRST_ROWS),
     (pizza.pizza_rank_by_total_price, pizza_sql.PIZZA_RANK_BY_TOTAL_PRICE),
     (pizza.pizza_revenue_by_month_category, pizza_sql.PIZZA_REVENUE_BY_MONTH_CATEGORY),
+    (pizza.pizza_bought_together, pizza_sql.PIZZA_BOUGHT_TOGETHER),
     (shapes.shapes_null_counts, shapes_sql.SHAPES_NULL_COUNTS),
     (shapes.shapes_fill_nulls, shapes_sql.SHAPES_FILL_NULLS),
     (shapes.shapes_large, shapes_sql.SHAPES_LARGE),
@@ -34,6 +35,7 @@ CASES = [
     (pharmacy.pharmacy_snowflake_flat, pharmacy_sql.PHARMACY_SNOWFLAKE_FLAT),
     (pharmacy.units_by_branch_month, pharmacy_sql.UNITS_BY_BRANCH_MONTH),
     (pharmacy.sales_rollup_branch_period, pharmacy_sql.SALES_ROLLUP_BRANCH_PERIOD),
+    (pharmacy.sales_consolidation, pharmacy_sql.SALES_CONSOLIDATION),
     (pharmacy.sales_by_classification, pharmacy_sql.SALES_BY_CLASSIFICATION),
     (pharmacy.pharmacy_fk_check, pharmacy_sql.PHARMACY_FK_CHECK),
     (pharmacy.branch_product_mix, pharmacy_sql.BRANCH_PRODUCT_MIX),

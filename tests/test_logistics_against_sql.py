@@ -22,6 +22,9 @@ CASES = [
     (L.dashboard_measures, Q.DASHBOARD_MEASURES),
     (L.sliced_measures, Q.SLICED_MEASURES),
     (L.measures_by_asset, Q.MEASURES_BY_ASSET),
+    (L.measures_by_month_status, Q.MEASURES_BY_MONTH_STATUS),
+    (L.dashboard_page, Q.DASHBOARD_PAGE),
+    (L.status_transitions, Q.STATUS_TRANSITIONS),
     (L.monthly_trend, Q.MONTHLY_TREND),
     (L.fleet_summary, Q.FLEET_SUMMARY),
     (L.delay_breakdown, Q.DELAY_BREAKDOWN),

@@ -2,6 +2,7 @@
 
 import pytest
 
+from strata.plans import dashboard as dash
 from strata.plans import logistics, pharmacy, pizza, shapes
 from tests.helpers import data_dir
 
@@ -31,3 +32,15 @@ def test_fact_scan_reads_only_needed_columns(spark):
     assert fact_scans, plan
     for line in fact_scans:
         assert "Temperature" not in line and "Humidity" not in line and "Latitude" not in line, line
+
+
+def test_the_fact_is_summed_before_dimensions_are_joined(spark):
+    star = logistics.star(spark, data_dir("sf0.001"))
+    plan = dash.monthly_trend(star)._jdf.queryExecution().optimizedPlan().toString()
+    # Plans print from the top down.
+    assert plan.index("Join LeftOuter") < plan.index("Aggregate [time_id"), plan
+
+
+def test_the_whole_page_reads_the_fact_once(spark):
+    page = logistics.dashboard_page(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "asset_key" in line and "delay_key" in line for line in page.splitlines()) == 1, page
