@@ -20,7 +20,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -36,6 +36,8 @@ FILTER_BITS = 1 << 24
 
 #: Group members compared in one task, the largest side of one comparison, and pairs held in memory at a time.
 TASK_MEMBERS, BLOCK_ROWS, COMPARED_AT_ONCE = 20_000, 4096, 100_000
+#: Words of long sketches compared at a time.
+COMPARED_WORDS = 1 << 20
 
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
@@ -315,21 +317,25 @@ def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _across(placed: DataFrame, sets: DataFrame, members: int, percent: int) -> DataFrame:
-    """Distinct pairs within a group, but in different components, that sizes and short sketches do not rule out.
+def _dealt(placed: DataFrame, sets: DataFrame, unfinished: DataFrame | None) -> DataFrame:
+    """Group members in the cells where they are compared.
 
     Members outside the component of their group's smallest node, the strays,
     are compared with all members. Both sides of a group are dealt into blocks
-    and every pair of blocks is compared in one place, so a large group is
-    spread over many tasks and only pairs that may be similar leave them.
+    and every pair of blocks is compared in one cell, so a large group is
+    spread over many tasks. With ``unfinished``, only those nodes count as strays.
     """
     lead = (placed.groupBy("group")
             .agg(F.min(F.struct("node", "component")).alias("lead"), F.min("component").alias("low"),
                  F.max("component").alias("high"))
             .filter("low <> high").select("group", F.col("lead.component").alias("lead")))
     apart = placed.join(lead, "group").withColumn("stray", F.col("component") != F.col("lead"))
+    if unfinished is None:
+        apart = apart.withColumn("after", F.lit(None).cast("struct<far: double, a: long>"))
+    else:
+        apart = apart.join(unfinished, "node", "left").withColumn("stray", F.col("stray") & F.col("after").isNotNull())
     blocks = apart.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("columns"),
-                                        F.ceil(F.count_if("stray") / BLOCK_ROWS).cast("int").alias("lines"))
+                                        F.ceil(F.count_if("stray") / BLOCK_ROWS).cast("int").alias("lines")).filter("lines > 0")
     block = F.xxhash64("node")
     sides = F.concat(
         F.transform(F.sequence(F.lit(0), F.col("lines") - 1),
@@ -338,26 +344,79 @@ def _across(placed: DataFrame, sets: DataFrame, members: int, percent: int) -> D
         F.transform(F.sequence(F.lit(0), F.when(F.col("stray"), F.col("columns") - 1).otherwise(0)),
                     lambda column: F.struct(F.pmod(block, "lines").cast("int").alias("line"), column.alias("column"),
                                             F.lit(True).alias("stray"))))
+    return (apart.join(blocks, "group")
+            .join(sets.dropDuplicates(["node"]).select("node", "n_shingles", "sketch", "fine"), "node")
+            .select("group", "node", "component", "n_shingles", "sketch", "fine", F.col("after.far").alias("after_far"),
+                    F.col("after.a").alias("after_a"), F.col("stray").alias("is_stray"), F.explode(sides).alias("side"))
+            .filter("is_stray OR NOT side.stray")
+            .select(F.xxhash64("group", "side.line", "side.column").alias("cell"), "side.stray", "node", "component",
+                    "n_shingles", "sketch", "fine", "after_far", "after_a"))
+
+
+class _Sketches:
+    """The long sketches of a task's members, compared in pairs."""
+
+    def __init__(self, fine: pa.ListArray):
+        offsets = fine.offsets.to_numpy()
+        self.words = pa.compute.list_flatten(fine).to_numpy().view(np.uint64)
+        self.starts, self.lengths = offsets[:-1] - offsets[0], np.diff(offsets)
+
+    def _folded(self, rows: np.ndarray, length: int) -> np.ndarray:
+        """Sketches of ``length`` words; the two halves of one twice as long are combined."""
+        at = self.starts[rows][:, None] + np.arange(length)
+        out = self.words[at]
+        double = self.lengths[rows] > length
+        out[double] ^= self.words[at[double] + length]
+        return out
+
+    def differing(self, x: np.ndarray, y: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+        """Bits in which the sketches of each pair differ, or the given number where either set has none."""
+        out = otherwise.copy()
+        shorter = np.minimum(self.lengths[x], self.lengths[y])
+        for length in np.unique(shorter[shorter > 0]).tolist():
+            rows = np.flatnonzero(shorter == length)
+            for part in np.array_split(rows, -(-len(rows) * length // COMPARED_WORDS)):
+                both = self._folded(x[part], length) ^ self._folded(y[part], length)
+                out[part] = np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+        return out
+
+
+def _nearest_apart(dealt: DataFrame, members: int, most: int, percent: int) -> DataFrame:
+    """For each stray, its ``most`` nearest members of other components that may be similar to it.
+
+    Columns: the stray b, the member a, how far apart their sketches are, and
+    whether b has more such members. Pairs come in order of (far, a), and only
+    those after the stray's last one.
+    """
     tasks = max(1, -(-members // TASK_MEMBERS))
-    dealt = (apart.join(blocks, "group")
-             .join(sets.dropDuplicates(["node"]).select("node", "n_shingles", "sketch"), "node")
-             .select("group", "node", "component", "n_shingles", "sketch", F.col("stray").alias("is_stray"),
-                     F.explode(sides).alias("side"))
-             .filter("is_stray OR NOT side.stray")
-             .select(F.xxhash64("group", "side.line", "side.column").alias("cell"), "side.stray", "node", "component",
-                     "n_shingles", "sketch")
-             .withColumn("task", F.pmod("cell", F.lit(tasks))))
+
+    def nearest(far, a, b, more):
+        """The first ``most`` different members of each stray, and whether any were left."""
+        order = np.lexsort((a, far, b))
+        far, a, b, more = far[order], a[order], b[order], more[order]
+        new = np.ones(len(b), dtype=bool)
+        new[1:] = (b[1:] != b[:-1]) | (a[1:] != a[:-1])
+        far, a, b, more = far[new], a[new], b[new], more[new]
+        heads = np.flatnonzero(np.concatenate([np.ones(min(len(b), 1), dtype=bool), b[1:] != b[:-1]]))
+        sizes = np.diff(np.append(heads, len(b)))
+        if len(heads):
+            more = np.repeat(np.logical_or.reduceat(more, heads) | (sizes > most), sizes)
+        keep = np.arange(len(b)) - np.repeat(heads, sizes) < most
+        return far[keep], a[keep], b[keep], more[keep]
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("cell")
         stray = table["stray"].to_numpy()
         cell, node, component, size = (table[c].to_numpy() for c in ("cell", "node", "component", "n_shingles"))
+        after_far = pa.compute.fill_null(table["after_far"], -1.0).to_numpy()
+        after_a = pa.compute.fill_null(table["after_a"], 0).to_numpy()
         sketch = pa.compute.list_flatten(table["sketch"]).to_numpy().view(np.uint64).reshape(-1, 8)
+        fine = _Sketches(table["fine"].combine_chunks())
         lines, columns = np.flatnonzero(stray), np.flatnonzero(~stray)
         begin = np.searchsorted(cell[columns], cell[lines])
         count = np.searchsorted(cell[columns], cell[lines], side="right") - begin
         ends = np.cumsum(count)
-        found, i = [np.zeros((0, 2), dtype=np.int64)], 0
+        found, i = [(np.zeros(0), *np.zeros((2, 0), dtype=np.int64), np.zeros(0, dtype=bool))], 0
         while i < len(lines):
             j = max(i + 1, int(np.searchsorted(ends, ends[i] - count[i] + COMPARED_AT_ONCE)))
             n = count[i:j]
@@ -368,25 +427,30 @@ def _across(placed: DataFrame, sets: DataFrame, members: int, percent: int) -> D
             x, y = x[possible], y[possible]
             differing = np.bitwise_count(sketch[x] ^ sketch[y]).sum(axis=1, dtype=np.int64)
             possible = (100 + percent) * differing <= (100 - percent) * (size[x] + size[y])
-            found.append(np.sort(np.column_stack([node[x[possible]], node[y[possible]]]), axis=1))
+            x, y = x[possible], y[possible]
+            differing = fine.differing(x, y, differing[possible])
+            far, a = differing / (size[x] + size[y]), node[y]
+            possible = (((100 + percent) * differing <= (100 - percent) * (size[x] + size[y]))
+                        & ((far > after_far[x]) | ((far == after_far[x]) & (a > after_a[x]))))
+            found.append(nearest(far[possible], a[possible], node[x[possible]], np.zeros(possible.sum(), dtype=bool)))
             i = j
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        far, a, b, more = nearest(*(np.concatenate(c) for c in zip(*found)))
+        return pa.table([pa.array(b), pa.array(a), pa.array(far), pa.array(more)], ["b", "a", "far", "more"])
 
-    return dealt.groupBy("task").applyInArrow(compare, "a long, b long").distinct()
+    found = materialize(dealt.withColumn("task", F.pmod("cell", F.lit(tasks))).groupBy("task").applyInArrow(
+        compare, "b long, a long, far double, more boolean"), "nearest")
+    # At most ``most`` rows of a stray come from each task.
+    found = found.groupBy("b", "a").agg(F.min("far").alias("far"), F.max("more").alias("more"))
+    own = Window.partitionBy("b")
+    return (found.withColumn("place", F.row_number().over(own.orderBy("far", "a")))
+            .withColumn("more", F.max("more").over(own) | (F.count(F.lit(1)).over(own) > most))
+            .filter(F.col("place") <= most).drop("place"))
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs whose nodes lie in different components."""
-    for end in ("a", "b"):
-        pairs = pairs.join(components.select(F.col("node").alias(end), F.col("component").alias(f"in_{end}")), end, "left")
-    return pairs.filter(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
-
-
 def near_copy_groups(docs: DataFrame, percent: int = 75, width: int = 5, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """One row per input row: id, n_shingles and component_id.
@@ -429,15 +493,17 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, width: int = 5, id_col:
              .filter("a <> b").select("a", "b"))
     near = materialize(_possible(first, filled, percent), "pairs")
     links = materialize(_similar(near, held, chosen, percent, width), "links")
-    # Then members that a group's leader did not reach are compared with all members of other components.
-    placed = materialize(_with_component(groups, connected_components(links)), "placed")
-    second = materialize(_across(placed, filled, groups.count(), percent), "pairs")
-    second = materialize(_possible(second.join(first, ["a", "b"], "left_anti"), filled, percent), "pairs")
-    # One comparison for each node joins most of them, so that only pairs still apart travel with their sets.
-    one = materialize(second.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "pairs")
-    links = links.union(materialize(_similar(one, held, chosen, percent, width), "links"))
-    rest = materialize(_apart(second, connected_components(links)).join(one, ["a", "b"], "left_anti"), "pairs")
-    links = links.union(materialize(_similar(rest, held, chosen, percent, width), "links"))
+    # Then members that a group's leader did not reach are compared with the nearest ones of other components.
+    # Most join at once; those with more members to try come back, with a longer list each time.
+    members, unfinished, most = groups.count(), None, 1
+    while unfinished is None or not unfinished.isEmpty():
+        placed = materialize(_with_component(groups, connected_components(links)), "placed")
+        tried = materialize(_nearest_apart(_dealt(placed, filled, unfinished), members, most, percent), "pairs")
+        pairs = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        links = links.union(materialize(_similar(pairs, held, chosen, percent, width), "links"))
+        unfinished = materialize(tried.filter("more").groupBy(F.col("b").alias("node"))
+                                 .agg(F.max(F.struct("far", "a")).alias("after")), "unfinished")
+        most *= 4
     components = connected_components(links)
 
     placed = _with_component(filled.select("id", "node"), components)

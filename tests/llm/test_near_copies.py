@@ -68,6 +68,19 @@ def test_groups_split_over_blocks_lose_no_link(spark, monkeypatch):
     assert found == brute_force(rows)
 
 
+def test_a_large_family_is_joined_in_few_rounds(spark):
+    """Variants that are mostly unlike the first of them, so that many pairs are left to try."""
+    rng = random.Random(6)
+    base, rows = [f"w{i}" for i in range(700)], []
+    for i in range(150):
+        for at in rng.sample(range(700), 6):
+            base[at] = f"x{rng.random()}"
+        rows.append((i, " ".join(base)))
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"])
+             for r in near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == brute_force(rows)
+
+
 def test_halved_sketches_equal_short_ones():
     rng = np.random.default_rng(5)
     values, offsets = rng.integers(0, 2 ** 63, 3000, dtype=np.uint64), np.array([0, 1000, 3000])
