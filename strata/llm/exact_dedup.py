@@ -90,10 +90,17 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents whose text is kept, with all their columns.
+    """The kept document of each group of equal texts, with all its columns.
 
-    Documents are told apart by id, which should be unique: rows that repeat a
-    kept id all stay, and rows without an id are dropped.
+    Exactly one row of each group stays, also if it has no id or is repeated in full.
     """
-    kept = mark_copies(docs, id_col, text_col).filter("kept").select(id_col)
-    return docs.join(kept, id_col, "left_semi").select(docs.columns)
+    winner = F.col(id_col).eqNullSafe(F.col("keep_id"))
+    kept = materialize(mark_copies(docs, id_col, text_col).groupBy(F.col("text_sha256").alias("_kept")).agg(
+        F.first("keep_id").alias("_keep_id"), F.count_if(winner).alias("_twins")), "kept-texts")
+    digest = F.lower(F.hex(normalized_digest(F.col(text_col))))
+    # Both columns are keys of the join, so neither a frequent text nor missing ids gather in one task.
+    rows = docs.withColumn("_digest", digest).join(
+        kept, (F.col("_digest") == F.col("_kept")) & F.col(id_col).eqNullSafe(F.col("_keep_id")))
+    if not kept.filter("_twins > 1").isEmpty():
+        rows = rows.filter("_twins = 1").unionByName(rows.filter("_twins > 1").dropDuplicates(["_digest"]))
+    return rows.select(docs.columns)

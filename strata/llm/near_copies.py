@@ -495,15 +495,18 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, width: int = 5, id_col:
     links = materialize(_similar(near, held, chosen, percent, width), "links")
     # Then members that a group's leader did not reach are compared with the nearest ones of other components.
     # Most join at once; those with more members to try come back, with a longer list each time.
-    members, unfinished, most = groups.count(), None, 1
+    unfinished, most = None, 1
     while unfinished is None or not unfinished.isEmpty():
+        if unfinished is not None:
+            open_groups = groups.join(unfinished, "node", "left_semi").select("group").distinct()
+            groups = materialize(groups.join(open_groups, "group", "left_semi"), "signature-groups")
         placed = materialize(_with_component(groups, connected_components(links)), "placed")
-        tried = materialize(_nearest_apart(_dealt(placed, filled, unfinished), members, most, percent), "pairs")
+        tried = materialize(_nearest_apart(_dealt(placed, filled, unfinished), groups.count(), most, percent), "pairs")
         pairs = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         links = links.union(materialize(_similar(pairs, held, chosen, percent, width), "links"))
         unfinished = materialize(tried.filter("more").groupBy(F.col("b").alias("node"))
                                  .agg(F.max(F.struct("far", "a")).alias("after")), "unfinished")
-        most *= 4
+        most *= 16
     components = connected_components(links)
 
     placed = _with_component(filled.select("id", "node"), components)
@@ -517,7 +520,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, width: int = 5, id_col:
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id. Rows without an id are dropped."""
+    """One document of each group of near copies: the one with the smallest id. Rows without an id all stay."""
     groups = near_copy_groups(docs, id_col=id_col, **options)
     kept = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi").select(docs.columns)
+    return docs.join(kept, id_col, "left_semi").select(docs.columns).unionByName(docs.filter(F.col(id_col).isNull()))

@@ -109,5 +109,5 @@ def test_similar_sets_share_a_signature():
 def test_one_document_of_each_group_stays(spark):
     rows = [(4, "a b c d e f g h i j k l m n"), (2, "a b c d e f g h i j k l m n o"), (7, "x"), (9, None), (None, "q")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    assert sorted(r[0] for r in drop_near_copies(table).collect()) == [2, 7, 9]
+    assert sorted((r[0] or 0) for r in drop_near_copies(table).collect()) == [0, 2, 7, 9]
     assert near_copy_groups(table.limit(0)).count() == 0
