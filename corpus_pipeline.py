@@ -17,8 +17,14 @@ from strata.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is clear; texts without letters or torn between languages go."""
-    guess = LanguageModel.fit(docs).predict(F.col("text"))
+    """Documents whose language is clear; texts without letters or torn between languages go.
+
+    With no labelled document to learn from, every text with a letter stays.
+    """
+    model = LanguageModel.fit(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    guess = model.predict(F.col("text"))
     return (docs.withColumn("_guess", guess)
             .filter((F.col("_guess.lang") != "und") & (F.col("_guess.score") >= 0.5)).select(docs.columns))
 
