@@ -34,7 +34,7 @@ SAMPLED_TEXTS, COMMON_IN, MOST_COMMON = 20_000, 8, 200_000
 #: Bits of the filter that tells which texts a comparison needs.
 FILTER_BITS = 1 << 24
 
-#: Group members compared in one task, the largest side of one comparison, and pairs held in memory at a time.
+#: Members compared in one task, the largest side of one comparison, and pairs held in memory at a time.
 TASK_MEMBERS, BLOCK_ROWS, COMPARED_AT_ONCE = 20_000, 4096, 100_000
 #: Words of long sketches compared at a time.
 COMPARED_WORDS = 1 << 20
@@ -317,25 +317,36 @@ def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _dealt(placed: DataFrame, sets: DataFrame, unfinished: DataFrame | None) -> DataFrame:
-    """Group members in the cells where they are compared.
+def _circles(placed: DataFrame, unfinished: DataFrame | None) -> DataFrame:
+    """Members to compare with each other, by the node that leads their signature groups.
 
-    Members outside the component of their group's smallest node, the strays,
-    are compared with all members. Both sides of a group are dealt into blocks
-    and every pair of blocks is compared in one cell, so a large group is
-    spread over many tasks. With ``unfinished``, only those nodes count as strays.
+    Groups with one smallest node, the lead, form one circle. The variants of a
+    text share many groups but few leads, so each of them is sent and compared
+    once instead of once per group. Members outside the component of the lead,
+    the strays, are compared with all members. With ``unfinished``, only those
+    nodes count as strays.
     """
     lead = (placed.groupBy("group")
             .agg(F.min(F.struct("node", "component")).alias("lead"), F.min("component").alias("low"),
                  F.max("component").alias("high"))
-            .filter("low <> high").select("group", F.col("lead.component").alias("lead")))
-    apart = placed.join(lead, "group").withColumn("stray", F.col("component") != F.col("lead"))
+            .filter("low <> high").select("group", "lead"))
+    members = (placed.join(lead, "group")
+               .select(F.col("lead.node").alias("circle"), "node", "component",
+                       (F.col("component") != F.col("lead.component")).alias("stray")).distinct())
     if unfinished is None:
-        apart = apart.withColumn("after", F.lit(None).cast("struct<far: double, a: long>"))
-    else:
-        apart = apart.join(unfinished, "node", "left").withColumn("stray", F.col("stray") & F.col("after").isNotNull())
-    blocks = apart.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("columns"),
-                                        F.ceil(F.count_if("stray") / BLOCK_ROWS).cast("int").alias("lines")).filter("lines > 0")
+        return members.withColumn("after", F.lit(None).cast("struct<far: double, a: long>"))
+    return members.join(unfinished, "node", "left").withColumn("stray", F.col("stray") & F.col("after").isNotNull())
+
+
+def _dealt(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of circles in the cells where they are compared.
+
+    Both sides of a circle, strays and all members, are dealt into blocks and
+    every pair of blocks is compared in one cell, so a large circle is spread
+    over many tasks.
+    """
+    blocks = members.groupBy("circle").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("columns"),
+                                           F.ceil(F.count_if("stray") / BLOCK_ROWS).cast("int").alias("lines")).filter("lines > 0")
     block = F.xxhash64("node")
     sides = F.concat(
         F.transform(F.sequence(F.lit(0), F.col("lines") - 1),
@@ -344,12 +355,12 @@ def _dealt(placed: DataFrame, sets: DataFrame, unfinished: DataFrame | None) ->
         F.transform(F.sequence(F.lit(0), F.when(F.col("stray"), F.col("columns") - 1).otherwise(0)),
                     lambda column: F.struct(F.pmod(block, "lines").cast("int").alias("line"), column.alias("column"),
                                             F.lit(True).alias("stray"))))
-    return (apart.join(blocks, "group")
+    return (members.join(blocks, "circle")
             .join(sets.dropDuplicates(["node"]).select("node", "n_shingles", "sketch", "fine"), "node")
-            .select("group", "node", "component", "n_shingles", "sketch", "fine", F.col("after.far").alias("after_far"),
+            .select("circle", "node", "component", "n_shingles", "sketch", "fine", F.col("after.far").alias("after_far"),
                     F.col("after.a").alias("after_a"), F.col("stray").alias("is_stray"), F.explode(sides).alias("side"))
             .filter("is_stray OR NOT side.stray")
-            .select(F.xxhash64("group", "side.line", "side.column").alias("cell"), "side.stray", "node", "component",
+            .select(F.xxhash64("circle", "side.line", "side.column").alias("cell"), "side.stray", "node", "component",
                     "n_shingles", "sketch", "fine", "after_far", "after_a"))
 
 
@@ -501,7 +512,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, width: int = 5, id_col:
             open_groups = groups.join(unfinished, "node", "left_semi").select("group").distinct()
             groups = materialize(groups.join(open_groups, "group", "left_semi"), "signature-groups")
         placed = materialize(_with_component(groups, connected_components(links)), "placed")
-        tried = materialize(_nearest_apart(_dealt(placed, filled, unfinished), groups.count(), most, percent), "pairs")
+        members = materialize(_circles(placed, unfinished), "circles")
+        tried = materialize(_nearest_apart(_dealt(members, filled), members.count(), most, percent), "pairs")
         pairs = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         links = links.union(materialize(_similar(pairs, held, chosen, percent, width), "links"))
         unfinished = materialize(tried.filter("more").groupBy(F.col("b").alias("node"))
