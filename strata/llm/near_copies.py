@@ -472,6 +472,10 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, width: int = 5, id_col:
     at ASCII white space; a text with fewer words has its whole sequence as
     its one shingle, and one without words is linked with nothing. Rows without
     an id are in no component (null). Ids are integers.
+
+    Repeated rows each get their own output row with the same component. An
+    empty table gives no rows. Other columns of ``docs`` are ignored, whatever
+    their names.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
