@@ -101,12 +101,15 @@ def number_rows(
     counts = df.select(*group).groupBy(*group).agg(F.count(F.lit(1)).alias("_copies"))
     starts = assign_ordinals(
         counts.withColumns(buckets), order, list(buckets), "_start", "_copies", bucket_order
-    ).select(*group, "_start", "_copies")
+    ).select(F.struct(*group).alias("_copy_of"), "_start", "_copies")
 
     # One representative per group of copies; planned as a group limit, so each
-    # task forwards at most one copy per group across the shuffle.
-    firsts = keep_first(df, group, group) if data_cols else df.select(*group).distinct()
-    placed = join_null_safe(firsts, starts, group)
+    # task forwards at most one copy per group across the shuffle. The group is
+    # one struct column, in which null equals null, so the join finds the rows
+    # already dealt by its key and whole rows are shuffled once.
+    grouped = df.withColumn("_copy_of", F.struct(*group))
+    firsts = keep_first(grouped, ["_copy_of"], ["_copy_of"]) if data_cols else grouped.distinct()
+    placed = firsts.join(starts, "_copy_of").drop("_copy_of")
 
     few = placed.where(F.col("_copies") <= copies_per_task).withColumn(
         "_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1))

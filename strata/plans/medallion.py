@@ -13,10 +13,10 @@ Each layer reads the previous one from storage, so each also runs alone.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ from strata.operators.joins import lookup_join
 from strata.operators.ordinals import file_order_row_id, first_appearance_key
 from strata.operators.quality import flag_iqr_outliers, flag_rule, reason_without_delay
 from strata.sources.layers import read_layer, write_csv_report, write_layer, write_layer_counted
-from strata.session import join_path
+from strata.session import join_path, shared_root
 
 # The ten numeric measures of a logistics event.
 MEASURES = [
@@ -132,14 +132,18 @@ class SilverResult:
     fences: DataFrame
 
 
-def build_silver(bronze: DataFrame, bronze_rows: int | None = None) -> SilverResult:
+def build_silver(bronze: DataFrame, bronze_rows: int | None = None, staging: str | None = None) -> SilverResult:
     """Typing, dedup, rule flag and outlier flags, in that order, plus the report.
 
-    The deduplicated rows feed the fence computation and the flags, so they
-    are persisted (memory, spilling to disk) rather than recomputed.
+    The deduplicated rows feed the fence computation and the flags. They are
+    stored once in the folder ``staging`` (by default a new one under the shared
+    folder), which outlives executors, and each later pass reads only the
+    columns that it needs.
     """
-    kept = flag_delay_reason(deduplicate(convert_types(bronze)))
-    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = bronze.sparkSession
+    staging = staging or join_path(shared_root(spark), f"deduplicated-{uuid.uuid4().hex}")
+    write_layer(flag_delay_reason(deduplicate(convert_types(bronze))), staging)
+    kept = spark.read.parquet(staging)
     flagged, fences = flag_iqr_outliers(kept, MEASURES, OUTLIER_PREFIX)
     if bronze_rows is None:
         bronze_rows = bronze.count()
@@ -228,6 +232,10 @@ class LayerPaths:
     def silver(self) -> str:
         return join_path(self.root, "silver", "shipments")
 
+    @property
+    def deduplicated(self) -> str:
+        return join_path(self.root, "silver", "deduplicated")
+
     @property
     def dq_report(self) -> str:
         return join_path(self.root, "silver", "dq_report")
@@ -248,13 +256,10 @@ def run_silver(spark: SparkSession, paths: LayerPaths) -> int:
     Returns the number of silver rows written.
     """
     bronze = read_layer(spark, paths.bronze, "bronze")
-    result = build_silver(bronze)
-    try:
-        written = write_layer_counted(result.silver, paths.silver)
-        report = spark.createDataFrame(result.report.collect(), result.report.schema)
-        write_csv_report(report, paths.dq_report)
-    finally:
-        result.silver.unpersist()
+    bronze_rows = bronze.count()
+    result = build_silver(bronze, bronze_rows, paths.deduplicated)
+    written = write_layer_counted(result.silver, paths.silver)
+    write_csv_report(quality_report(spark.read.parquet(paths.silver), bronze_rows), paths.dq_report)
     return written
 
 

@@ -56,7 +56,6 @@ def test_silver_and_star_on_dirty_rows(spark):
                     (6, 3, None, 1, None, 4), (7, 3, 1, 2, 3, 5), (8, 4, 1, 1, 1, 1)]
     saturday = dims["dim_tiempo"].where("time_id = 2").first()
     assert saturday["weekday"] == "Saturday" and saturday["is_weekend"]
-    result.silver.unpersist()
 
 
 def test_row_ids_follow_file_then_line_with_copies(spark):
