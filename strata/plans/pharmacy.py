@@ -263,3 +263,65 @@ def branch_product_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     mix = typed.groupBy("id_sucursal", "anio", "tipo").agg(F.sum("unidades").cast("long").alias("unidades"))
     total = F.sum("unidades").over(Window.partitionBy("id_sucursal", "anio"))
     return mix.withColumn("unit_share", F.try_divide(F.col("unidades"), total).cast("double"))
+
+
+def classify_products(sales: DataFrame) -> DataFrame:
+    """Products of each branch and year in classes A, B and C by their part in sales.
+
+    ``share_above`` is the part of the branch's sales made by better-selling
+    products: A below 80%, B below 95%, else C. Returns subtract; a product
+    without positive sales comes after all others. Products with equal amounts
+    share a class. Sale lines are summed first, so a busy branch has no more
+    rows to rank than the catalogue has products.
+    """
+    per = sales.groupBy("id_sucursal", F.year("fecha_venta").alias("anio"), "id_producto").agg(
+        F.sum("unidades").cast("long").alias("unidades"), F.sum("monto_vendido").cast(AMOUNT).alias("monto_vendido"))
+    shelf = Window.partitionBy("id_sucursal", "anio")
+    sold = F.greatest("monto_vendido", F.lit(0).cast(AMOUNT))
+    ranked = per.withColumns({
+        "total": F.sum(sold).over(shelf),
+        "above": F.sum(sold).over(shelf.orderBy(F.desc("monto_vendido")))
+        - F.sum(sold).over(Window.partitionBy("id_sucursal", "anio", "monto_vendido")),
+    })
+    share = F.when(F.col("total") > 0, F.col("above").cast("double") / F.col("total").cast("double"))
+    # Limits are compared on decimal amounts, so a share of exactly 80% is never rounded into A.
+    grade = (F.when(F.col("above") * 100 < F.col("total") * 80, "A")
+             .when(F.col("above") * 100 < F.col("total") * 95, "B").otherwise("C"))
+    return ranked.select("id_sucursal", "anio", "id_producto", "unidades", "monto_vendido",
+                         share.alias("share_above"), grade.alias("clase"))
+
+
+def pharmacy_abc_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each branch's products in classes A, B and C of yearly sales, to decide what to keep in stock."""
+    return classify_products(read_table(spark, tables_dir, SALES))
+
+
+def customer_cohorts(sales: DataFrame) -> DataFrame:
+    """Customers by the month of their first purchase, and how many buy again in each later month.
+
+    Anonymous sales and returns play no part. Every cohort has a row for each
+    month up to the latest purchase, also where nobody came back. Purchases are
+    summed per customer and month first, so one customer with very many of them
+    costs no more than any other.
+    """
+    month = F.trunc("fecha_venta", "month")
+    monthly = (sales.where("id_cliente IS NOT NULL AND unidades > 0").groupBy("id_cliente", month.alias("month"))
+               .agg(F.sum("monto_vendido").alias("spent")))
+    since = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    active = (monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("id_cliente")))
+              .groupBy("cohort", since.alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active"), F.sum("spent").alias("spent")))
+    # From here on there is at most one row for each pair of months.
+    sizes = active.where("months_since = 0").select("cohort", F.col("active").alias("customers"))
+    last = active.agg(F.max(F.add_months("cohort", F.col("months_since")))).scalar()
+    age = F.months_between(last, "cohort").cast("int")
+    calendar = sizes.select("cohort", F.explode(F.sequence(F.lit(0), age)).alias("months_since"), "customers")
+    back = F.coalesce("active", F.lit(0))
+    return calendar.join(active, ["cohort", "months_since"], "left").select(
+        "cohort", "months_since", "customers", back.alias("active"), (back / F.col("customers")).alias("retention"),
+        F.coalesce("spent", F.lit(0)).cast(AMOUNT).alias("monto_vendido"))
+
+
+def pharmacy_customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each month's new customers come back in later months, and what they spend."""
+    return customer_cohorts(read_table(spark, tables_dir, SALES))

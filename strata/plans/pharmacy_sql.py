@@ -105,3 +105,37 @@ periods AS (
 SELECT level, provincia, ciudad, grain, anio, trimestre, mes, sum(unidades)::BIGINT AS unidades,
   sum(monto_vendido)::DECIMAL(28,2) AS monto_vendido
 FROM periods GROUP BY ALL"""
+
+PHARMACY_ABC_PRODUCTS = """
+WITH per AS (
+  SELECT id_sucursal, year(fecha_venta)::INT AS anio, id_producto, sum(unidades)::BIGINT AS unidades,
+    sum(monto_vendido)::DECIMAL(28,2) AS monto_vendido
+  FROM pharmacy_sales GROUP BY ALL
+),
+placed AS (
+  SELECT p.*,
+    (SELECT coalesce(sum(q.monto_vendido), 0) FROM per q WHERE q.id_sucursal = p.id_sucursal AND q.anio = p.anio
+       AND q.monto_vendido > 0 AND q.monto_vendido > p.monto_vendido) AS above,
+    (SELECT sum(q.monto_vendido) FROM per q WHERE q.id_sucursal = p.id_sucursal AND q.anio = p.anio
+       AND q.monto_vendido > 0) AS total
+  FROM per p
+)
+SELECT id_sucursal, anio, id_producto, unidades, monto_vendido, above::DOUBLE / total::DOUBLE AS share_above,
+  CASE WHEN above * 100 < total * 80 THEN 'A' WHEN above * 100 < total * 95 THEN 'B' ELSE 'C' END AS clase
+FROM placed"""
+
+PHARMACY_CUSTOMER_COHORTS = """
+WITH bought AS (
+  SELECT id_cliente, date_trunc('month', fecha_venta)::DATE AS month, monto_vendido
+  FROM pharmacy_sales WHERE id_cliente IS NOT NULL AND unidades > 0
+),
+firsts AS (SELECT id_cliente, min(month) AS cohort FROM bought GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS customers FROM firsts GROUP BY 1),
+months AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM bought),
+seen AS (
+  SELECT cohort, month, count(DISTINCT id_cliente) AS active, sum(monto_vendido) AS spent
+  FROM bought JOIN firsts USING (id_cliente) GROUP BY ALL
+)
+SELECT cohort, datediff('month', cohort, month)::INT AS months_since, customers, coalesce(active, 0) AS active,
+  coalesce(active, 0) / customers AS retention, coalesce(spent, 0)::DECIMAL(28,2) AS monto_vendido
+FROM sizes JOIN months ON month >= cohort LEFT JOIN seen USING (cohort, month)"""

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions import combine_date_time, parse_dayfirst_date
+from strata.functions import combine_date_time, parse_dayfirst_date, strip_whitespace
+from strata.operators.dedup import keep_first
 from strata.operators.ordinals import BUCKET_SIZE, number_rows, position_by
 from strata.operators.relational import recode_values, top_k
 from strata.operators.stats import (
@@ -219,6 +220,27 @@ def pizza_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bought_together(orders(spark, tables_dir))
 
 
+def ingredient_usage(clean: DataFrame) -> DataFrame:
+    """Pizzas that used each ingredient, per month and size (null size is a group).
+
+    An order line exported again counts once, and so does an ingredient that a
+    line names twice. Lines are summed per list of ingredients before the lists
+    are taken apart, so the rows to expand grow with the menu, not with sales.
+    """
+    lines = keep_first(clean, ["pizza_id"], ["pizza_id"])
+    month = [F.year("order_date").alias("year"), F.month("order_date").alias("month")]
+    recipes = lines.groupBy(*month, "pizza_ingredients", "pizza_size").agg(F.sum("quantity").alias("pizzas"))
+    named = F.array_distinct(F.transform(F.split("pizza_ingredients", ","), strip_whitespace))
+    return (recipes.select("year", "month", F.explode(named).alias("ingredient"), "pizza_size", "pizzas")
+            .where("ingredient <> ''").groupBy("year", "month", "ingredient", "pizza_size")
+            .agg(F.sum("pizzas").cast("long").alias("pizzas")))
+
+
+def pizza_ingredient_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many pizzas of each size used each ingredient per month, as the basis for buying ingredients."""
+    return ingredient_usage(pizza_clean(spark, tables_dir))
+
+
 def pizza_eda_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole exploration: profile, clean, analyse; returns the cleaned lines.
 

@@ -140,3 +140,11 @@ SELECT a.pizza_name AS pizza_a, b.pizza_name AS pizza_b, count(*) AS orders_toge
 FROM items a JOIN items b ON a.order_id = b.order_id AND a.pizza_name < b.pizza_name
 JOIN sold x ON x.pizza_name = a.pizza_name JOIN sold y ON y.pizza_name = b.pizza_name
 GROUP BY 1, 2"""
+
+PIZZA_INGREDIENT_USAGE = "WITH " + CLEAN_CTE + """,
+lines AS (SELECT DISTINCT ON (pizza_id) * FROM clean),
+used AS (
+  SELECT DISTINCT pizza_id, trim(unnest(string_split(pizza_ingredients, ','))) AS ingredient FROM lines
+)
+SELECT year(order_date)::INT AS year, month(order_date)::INT AS month, ingredient, pizza_size, sum(quantity)::BIGINT AS pizzas
+FROM lines JOIN used USING (pizza_id) WHERE ingredient <> '' GROUP BY ALL"""

@@ -24,6 +24,7 @@ CASES = [
     (pizza.pizza_rank_by_total_price, pizza_sql.PIZZA_RANK_BY_TOTAL_PRICE),
     (pizza.pizza_revenue_by_month_category, pizza_sql.PIZZA_REVENUE_BY_MONTH_CATEGORY),
     (pizza.pizza_bought_together, pizza_sql.PIZZA_BOUGHT_TOGETHER),
+    (pizza.pizza_ingredient_usage, pizza_sql.PIZZA_INGREDIENT_USAGE),
     (shapes.shapes_null_counts, shapes_sql.SHAPES_NULL_COUNTS),
     (shapes.shapes_fill_nulls, shapes_sql.SHAPES_FILL_NULLS),
     (shapes.shapes_large, shapes_sql.SHAPES_LARGE),
@@ -38,6 +39,8 @@ CASES = [
     (pharmacy.sales_consolidation, pharmacy_sql.SALES_CONSOLIDATION),
     (pharmacy.sales_by_classification, pharmacy_sql.SALES_BY_CLASSIFICATION),
     (pharmacy.pharmacy_fk_check, pharmacy_sql.PHARMACY_FK_CHECK),
+    (pharmacy.pharmacy_abc_products, pharmacy_sql.PHARMACY_ABC_PRODUCTS),
+    (pharmacy.pharmacy_customer_cohorts, pharmacy_sql.PHARMACY_CUSTOMER_COHORTS),
     (pharmacy.branch_product_mix, pharmacy_sql.BRANCH_PRODUCT_MIX),
 ]
 
