@@ -455,3 +455,20 @@ steps AS (
 )
 SELECT Asset_ID, from_status, to_status, count(*) AS transitions
 FROM steps WHERE from_status <> to_status GROUP BY ALL"""
+
+_EVENT = """"Timestamp", Asset_ID, Latitude, Longitude, Inventory_Level, Shipment_Status, Temperature, Humidity,
+  Traffic_Status, Waiting_Time, User_Transaction_Amount, User_Purchase_Frequency, Logistics_Delay_Reason,
+  Asset_Utilization, Demand_Forecast, Logistics_Delay"""
+
+FLEET_LIVE_STATE = "WITH " + SILVER_CTES + f""",
+live AS (
+  SELECT {_EVENT} FROM silver WHERE Asset_ID IS NOT NULL AND "Timestamp" IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY Asset_ID ORDER BY "Timestamp" DESC) = 1
+)
+SELECT Asset_ID, * EXCLUDE (Asset_ID) FROM live"""
+
+LANDING_FILE_WITHDRAWAL = "WITH " + SILVER_CTES + f"""
+SELECT _row_id, {_EVENT},
+  NOT Logistics_Delay AND coalesce(Logistics_Delay_Reason, '') <> '' AS _dq_delay_reason_mismatch
+FROM typed WHERE NOT regexp_matches(_source_file, '^logistics_[0-9]{{6}}15_[0-9]{{3}}[.]csv$')
+QUALIFY row_number() OVER (PARTITION BY Asset_ID, "Timestamp" ORDER BY _row_id) = 1"""
