@@ -29,8 +29,11 @@ from strata.llm.words import hash_words, mix, shingles, text_slices
 
 #: Signatures compared in one task.
 TASK_SIGNATURES = 1_000_000
-#: Texts sampled to find very common shingles, and how many of them must share one.
-SAMPLED_TEXTS, COMMON_IN, MOST_COMMON = 20_000, 8, 200_000
+#: One in how many texts is read to find very common shingles, and how many of those must share one.
+#: The share is the same at every size, so a shingle counts as common from the same number of texts on.
+SAMPLED_ONE_IN, COMMON_IN, MOST_COMMON = 3, 8, 1_000_000
+#: Shingles counted in one task.
+COUNTED_SHINGLES = 4_000_000
 #: Bits of the filter that tells which texts a comparison needs.
 FILTER_BITS = 1 << 24
 
@@ -165,9 +168,9 @@ def signatures(values: np.ndarray, offsets: np.ndarray, percent: int,
     return np.concatenate(found), np.concatenate(owners)
 
 
-def common_shingles(texts: DataFrame, rows: int, width: int) -> np.ndarray:
-    """Shingles that several of a bounded sample of texts share; they only steer the choice of signatures."""
-    step = max(1, -(-rows // SAMPLED_TEXTS))
+def common_shingles(texts: DataFrame, shingle_total: int, width: int) -> np.ndarray:
+    """Shingles that several of a fixed share of all texts have; they only steer the choice of signatures."""
+    tasks = max(8, -(-shingle_total // (SAMPLED_ONE_IN * COUNTED_SHINGLES)))
 
     def count(batches):
         parts = [np.zeros(0, dtype=np.uint64)]
@@ -178,7 +181,7 @@ def common_shingles(texts: DataFrame, rows: int, width: int) -> np.ndarray:
         keep = n > 1
         yield pa.RecordBatch.from_arrays([pa.array(values[keep].view(np.int64)), pa.array(n[keep])], ["value", "n"])
 
-    sample = texts.filter(F.pmod(F.xxhash64("id"), F.lit(step)) == 0).select("text").coalesce(8)
+    sample = texts.filter(F.pmod(F.xxhash64("id"), F.lit(SAMPLED_ONE_IN)) == 0).select("text").coalesce(tasks)
     found = (sample.mapInArrow(count, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
              .filter(F.col("n") >= COMMON_IN).orderBy(F.col("n").desc(), "value").limit(MOST_COMMON).select("value"))
     return np.sort(found.toPandas()["value"].to_numpy(dtype=np.int64).view(np.uint64))
@@ -498,7 +501,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, width: int = 5, id_col:
     filled = rows.filter("n_shingles > 0 AND id IS NOT NULL")
     totals = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     held = texts.filter("id IS NOT NULL")
-    common = common_shingles(held, totals[0], width)
+    common = common_shingles(held, totals[1], width)
     groups = materialize(_groups(held, totals[1], percent, width, common), "signature-groups")
     chosen = filled.groupBy("node").agg(F.min("id").alias("id"))
 
