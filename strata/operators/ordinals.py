@@ -15,11 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import keep_first
+from strata.session import shared_root
 
 # Rows numbered inside one task when building positions.
 BUCKET_SIZE = 1 << 20
 # Copies of one row generated inside one task when re-expanding repeated rows.
 COPIES_PER_TASK = 1 << 20
+# Lines of a file that are looked up together when rows get their file-order number.
+LINES_PER_SPAN = 1 << 10
+# Most runs of consecutive lines that are sent to every task.
+MAX_RUNS = 2_000_000
 
 
 def _sort(cols: Sequence[Column | str]) -> list[Column]:
@@ -58,7 +63,7 @@ def assign_ordinals(
     )
     running = sized.withColumn("_ord_run", F.sum("_ord_w").over(within))
     return (
-        join_null_safe(running, offsets, bucket_cols)
+        join_null_safe(running, F.broadcast(offsets), bucket_cols)
         .withColumn(out_col, F.col("_ord_offset") + F.col("_ord_run") - F.col("_ord_w") + 1)
         .drop("_ord_w", "_ord_run", "_ord_offset")
     )
@@ -96,13 +101,25 @@ def number_rows(
     one.
     """
     group = list(dict.fromkeys([*copy_key, *sort_cols]))
-    data_cols = [c for c in df.columns if c not in group]
-
     counts = df.select(*group).groupBy(*group).agg(F.count(F.lit(1)).alias("_copies"))
     starts = assign_ordinals(
         counts.withColumns(buckets), order, list(buckets), "_start", "_copies", bucket_order
     ).select(F.struct(*group).alias("_copy_of"), "_start", "_copies")
 
+    # The block-wise expansion is only planned when a hot group exists; the
+    # check reads the narrow count table only.
+    crowded = counts.where(F.col("_copies") > copies_per_task).limit(1).count() > 0
+    return _number_copies(df, group, starts, out_col, crowded, copies_per_task)
+
+
+def _number_copies(df: DataFrame, group: Sequence[str], starts: DataFrame, out_col: str, crowded: bool,
+                   copies_per_task: int) -> DataFrame:
+    """Number rows that are copies of each other within ``group``, from the first number and size of each group.
+
+    ``starts`` has ``_copy_of`` (a struct of the group columns), ``_start`` and ``_copies``; ``crowded`` tells
+    whether a group has more copies than one task should make.
+    """
+    data_cols = [c for c in df.columns if c not in group]
     # One representative per group of copies; planned as a group limit, so each
     # task forwards at most one copy per group across the shuffle. The group is
     # one struct column, in which null equals null, so the join finds the rows
@@ -114,9 +131,7 @@ def number_rows(
     few = placed.where(F.col("_copies") <= copies_per_task).withColumn(
         "_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1))
     )
-    # The block-wise expansion is only planned when a hot group exists; the
-    # check reads the narrow count table only.
-    if counts.where(F.col("_copies") > copies_per_task).limit(1).count() == 0:
+    if not crowded:
         return few.withColumn(out_col, F.col("_start") + F.col("_copy")).select(out_col, *df.columns)
     many = (
         placed.where(F.col("_copies") > copies_per_task)
@@ -150,6 +165,7 @@ def file_order_row_id(
     line_col: str,
     out_col: str = "_row_id",
     bucket_size: int = BUCKET_SIZE,
+    max_runs: int = MAX_RUNS,
 ) -> DataFrame:
     """Number rows 1..N by file name (byte order), then line number.
 
@@ -157,15 +173,56 @@ def file_order_row_id(
     consecutive numbers. Buckets are runs of ``bucket_size`` lines of one
     file, so a file holding a large share of all rows is still numbered by
     many tasks.
+
+    Lines mostly follow one another, and within such a run the number is the
+    line plus a constant. The runs are sent to every task, so rows are numbered
+    where they are read, and only repeated lines are shuffled. With more than
+    ``max_runs`` runs all rows are shuffled instead.
     """
-    return number_rows(
-        df,
-        copy_key=[file_col, line_col],
-        order=[file_col, line_col],
-        buckets={"_file": F.col(file_col), "_chunk": F.floor(F.col(line_col) / F.lit(bucket_size))},
-        bucket_order=["_file", "_chunk"],
-        out_col=out_col,
-    )
+    runs = _line_runs(df, file_col, line_col, bucket_size)
+    if runs.count() > max_runs:
+        return number_rows(
+            df,
+            copy_key=[file_col, line_col],
+            order=[file_col, line_col],
+            buckets={"_file": F.col(file_col), "_chunk": F.floor(F.col(line_col) / F.lit(bucket_size))},
+            bucket_order=["_file", "_chunk"],
+            out_col=out_col,
+        )
+    spans = runs.groupBy("_run_file", "_span").agg(
+        F.sort_array(F.collect_list(F.struct("_run_line", "_shift"))).alias("_runs"))
+    placed = df.withColumns({"_run_file": F.col(file_col), "_span": F.floor(F.col(line_col) / F.lit(LINES_PER_SPAN))})
+    run = F.try_element_at(F.filter("_runs", lambda r: r["_run_line"] <= F.col(line_col)), F.lit(-1))
+    placed = join_null_safe(placed, F.broadcast(spans), ["_run_file", "_span"], "left").withColumn("_shift", run["_shift"])
+    single = placed.where("_shift IS NOT NULL").select((F.col(line_col) + F.col("_shift")).alias(out_col), *df.columns)
+
+    copies = runs.where("_shift IS NULL").select(
+        F.struct(F.col("_run_file").alias(file_col), F.col("_run_line").alias(line_col)).alias("_copy_of"),
+        "_start", "_copies")
+    crowded = copies.where(F.col("_copies") > COPIES_PER_TASK).limit(1).count() > 0
+    repeated = placed.where("_shift IS NULL").select(*df.columns)
+    return single.unionByName(
+        _number_copies(repeated, [file_col, line_col], copies, out_col, crowded, COPIES_PER_TASK))
+
+
+def _line_runs(df: DataFrame, file_col: str, line_col: str, bucket_size: int) -> DataFrame:
+    """First lines of the runs in which a row's number is its line plus ``_shift``.
+
+    A repeated line is a run of its own without a shift. A run also ends where
+    a span of ``LINES_PER_SPAN`` lines does.
+    """
+    lines = df.groupBy(F.col(file_col).alias("_run_file"), F.col(line_col).alias("_run_line")).agg(
+        F.count(F.lit(1)).alias("_copies"))
+    lines = lines.withColumns({"_chunk": F.floor(F.col("_run_line") / F.lit(bucket_size)),
+                               "_span": F.floor(F.col("_run_line") / F.lit(LINES_PER_SPAN))})
+    order = ["_run_file", "_run_line"]
+    starts = assign_ordinals(lines, order, ["_run_file", "_chunk"], "_start", "_copies").withColumn(
+        "_shift", F.when(F.col("_copies") == 1, F.col("_start") - F.col("_run_line")))
+    before = F.lag(F.struct("_span", "_shift")).over(Window.partitionBy("_run_file", "_chunk").orderBy(*order))
+    shared_root(df.sparkSession)
+    return (starts.withColumn("_before", before)
+            .where(F.col("_shift").isNull() | ~F.struct("_span", "_shift").eqNullSafe(F.col("_before")))
+            .select(*order, "_span", "_shift", "_start", "_copies").checkpoint())
 
 
 def first_appearance_key(
