@@ -1,4 +1,4 @@
-"""Keep-first deduplication."""
+"""Keep-first deduplication, and picking rows by their ids."""
 
 from __future__ import annotations
 
@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import shared_root
+
+# Bitmaps of 32,768 ids (4 KB) that are sent to every task at most.
+BROADCAST_MAX_BITMAPS = 1 << 16
+
 
 def keep_first(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
     """Of rows equal in ``key_cols`` (null equals null), keep the first by ``order_cols``.
@@ -17,3 +22,22 @@ def keep_first(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str]
     """
     w = Window.partitionBy(*key_cols).orderBy(*order_cols)
     return df.withColumn("_keep_rank", F.row_number().over(w)).where("_keep_rank = 1").drop("_keep_rank")
+
+
+def rows_with_ids(df: DataFrame, ids: DataFrame, id_col: str,
+                  broadcast_max: int = BROADCAST_MAX_BITMAPS) -> DataFrame:
+    """The rows of ``df`` whose ``id_col`` occurs in ``ids``; whole rows stay in the task that reads them.
+
+    Ids should be dense, like row numbers: they are packed into bitmaps, one bit
+    for each row of the table, which are sent to every task. Only with more than
+    ``broadcast_max`` bitmaps is the join left to Spark.
+    """
+    shared_root(df.sparkSession)
+    marks = (ids.select(F.bitmap_bucket_number(id_col).alias("_block"), F.bitmap_bit_position(id_col).alias("_bit"))
+             .repartition("_block").groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_marks")).checkpoint())
+    if marks.count() <= broadcast_max:
+        marks = F.broadcast(marks)
+    bit = F.bitmap_bit_position(id_col)
+    byte = F.conv(F.hex(F.substring("_marks", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return (df.join(marks, F.bitmap_bucket_number(id_col) == F.col("_block"))
+            .where(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1).select(*df.columns))

@@ -13,7 +13,6 @@ Each layer reads the previous one from storage, so each also runs alone.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -28,12 +27,12 @@ from strata.functions import (
     parse_event_timestamp,
     strip_whitespace,
 )
-from strata.operators.dedup import keep_first
+from strata.operators.dedup import rows_with_ids
 from strata.operators.joins import lookup_join
 from strata.operators.ordinals import file_order_row_id, first_appearance_key
 from strata.operators.quality import flag_iqr_outliers, flag_rule, reason_without_delay
 from strata.sources.layers import read_layer, write_csv_report, write_layer, write_layer_counted
-from strata.session import join_path, shared_root
+from strata.session import join_path
 
 # The ten numeric measures of a logistics event.
 MEASURES = [
@@ -115,9 +114,14 @@ def convert_types(df: DataFrame) -> DataFrame:
     return df.withColumns(changes)
 
 
+def first_landed(df: DataFrame) -> DataFrame:
+    """Asset, event time and smallest ``_row_id`` of each event."""
+    return df.groupBy(*EVENT_GRAIN).agg(F.min("_row_id").alias("_row_id"))
+
+
 def deduplicate(df: DataFrame) -> DataFrame:
     """Keep the first-landed row (smallest ``_row_id``) per asset and event time."""
-    return keep_first(df, EVENT_GRAIN, ["_row_id"])
+    return rows_with_ids(df, first_landed(df), "_row_id")
 
 
 def flag_delay_reason(df: DataFrame) -> DataFrame:
@@ -132,18 +136,13 @@ class SilverResult:
     fences: DataFrame
 
 
-def build_silver(bronze: DataFrame, bronze_rows: int | None = None, staging: str | None = None) -> SilverResult:
+def build_silver(bronze: DataFrame, bronze_rows: int | None = None) -> SilverResult:
     """Typing, dedup, rule flag and outlier flags, in that order, plus the report.
 
-    The deduplicated rows feed the fence computation and the flags. They are
-    stored once in the folder ``staging`` (by default a new one under the shared
-    folder), which outlives executors, and each later pass reads only the
-    columns that it needs.
+    Which rows stay is found once, from the event keys alone. The fences and
+    the flags then read bronze again, each only the columns that it needs.
     """
-    spark = bronze.sparkSession
-    staging = staging or join_path(shared_root(spark), f"deduplicated-{uuid.uuid4().hex}")
-    write_layer(flag_delay_reason(deduplicate(convert_types(bronze))), staging)
-    kept = spark.read.parquet(staging)
+    kept = flag_delay_reason(deduplicate(convert_types(bronze)))
     flagged, fences = flag_iqr_outliers(kept, MEASURES, OUTLIER_PREFIX)
     if bronze_rows is None:
         bronze_rows = bronze.count()
@@ -232,10 +231,6 @@ class LayerPaths:
     def silver(self) -> str:
         return join_path(self.root, "silver", "shipments")
 
-    @property
-    def deduplicated(self) -> str:
-        return join_path(self.root, "silver", "deduplicated")
-
     @property
     def dq_report(self) -> str:
         return join_path(self.root, "silver", "dq_report")
@@ -257,7 +252,7 @@ def run_silver(spark: SparkSession, paths: LayerPaths) -> int:
     """
     bronze = read_layer(spark, paths.bronze, "bronze")
     bronze_rows = bronze.count()
-    result = build_silver(bronze, bronze_rows, paths.deduplicated)
+    result = build_silver(bronze, bronze_rows)
     written = write_layer_counted(result.silver, paths.silver)
     write_csv_report(quality_report(spark.read.parquet(paths.silver), bronze_rows), paths.dq_report)
     return written
