@@ -205,13 +205,14 @@ def build_fact(silver: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str
     """
     n = dim_rows or {}
     f = silver.select("_row_id", "Timestamp", *CATEGORICAL, "Logistics_Delay", *MEASURES)
-    f = lookup_join(f, dims["dim_tiempo"].select("Timestamp", "time_id"), ["Timestamp"],
-                    dim_rows=n.get("dim_tiempo"))
     f = lookup_join(f, dims["dim_activo"], ["Asset_ID"], dim_rows=n.get("dim_activo"))
     f = lookup_join(f, dims["dim_estado_envio"], ["Shipment_Status"], dim_rows=n.get("dim_estado_envio"))
     f = lookup_join(f, dims["dim_trafico"], ["Traffic_Status"], dim_rows=n.get("dim_trafico"))
     f = lookup_join(f, dims["dim_demora"], ["Logistics_Delay", "Logistics_Delay_Reason"], null_safe=True,
                     dim_rows=n.get("dim_demora"))
+    # Last, as it is the largest: rows shuffled for it then carry keys instead of texts.
+    f = lookup_join(f, dims["dim_tiempo"].select("Timestamp", "time_id"), ["Timestamp"],
+                    dim_rows=n.get("dim_tiempo"))
     return f.select(*FACT_KEYS, *MEASURES)
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import rows_with_ids
-from strata.plans.medallion import EVENT_GRAIN, MEASURES, deduplicate
+from strata.plans.medallion import DIMENSION_VALUES, EVENT_GRAIN, MEASURES, build_fact, deduplicate
 
 
 def _plan(df) -> str:
@@ -37,3 +37,11 @@ def test_deduplication_leaves_whole_rows_where_they_are(spark):
     firsts = events.groupBy(*EVENT_GRAIN).agg(F.min("_row_id"))
     assert sorted(r["_row_id"] for r in kept.collect()) == sorted(r[2] for r in firsts.collect())
     assert "Exchange hashpartitioning" not in _plan(kept)
+
+
+def test_event_times_are_looked_up_last(spark):
+    silver = deduplicate(_events(spark)).withColumns({"Timestamp": F.col("Timestamp").cast("timestamp_ntz"),
+                                                      "Logistics_Delay": F.lit(False)})
+    dims = {t: silver.select(*v).distinct().withColumn(k, F.lit(1)) for t, (k, v) in DIMENSION_VALUES.items()}
+    joins = [line for line in _plan(build_fact(silver, dims)).splitlines() if "Join" in line]
+    assert "Timestamp" in joins[0]
