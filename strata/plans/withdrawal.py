@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.dedup import rows_with_ids
 from strata.operators.ordinals import join_null_safe
 from strata.plans.logistics import ensure_silver
 from strata.plans.medallion import (
     EVENT_GRAIN,
     LayerPaths,
     convert_types,
-    deduplicate,
+    first_landed,
     flag_delay_reason,
     run_gold,
 )
@@ -39,7 +40,8 @@ def without_files(silver: DataFrame, bronze: DataFrame, withdrawn: Column) -> Da
     columns = [*SILVER_COLUMNS, "_source_file"]
     gone = silver.where(withdrawn).select(*EVENT_GRAIN)
     arrivals = convert_types(bronze.where(~withdrawn))
-    displaced = flag_delay_reason(deduplicate(join_null_safe(arrivals, gone, EVENT_GRAIN, "left_semi")))
+    back = join_null_safe(first_landed(arrivals), gone, EVENT_GRAIN, "left_semi")
+    displaced = flag_delay_reason(rows_with_ids(arrivals, back, "_row_id"))
     return silver.where(~withdrawn).select(*columns).unionByName(displaced.select(*columns))
 
 

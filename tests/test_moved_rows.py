@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from strata.operators.dedup import rows_with_ids
 from strata.plans.medallion import DIMENSION_VALUES, EVENT_GRAIN, MEASURES, build_fact, deduplicate
+from strata.plans.withdrawal import without_files
+from strata.streaming.incremental import SILVER_COLUMNS
 
 
 def _plan(df) -> str:
@@ -45,3 +47,12 @@ def test_event_times_are_looked_up_last(spark):
     dims = {t: silver.select(*v).distinct().withColumn(k, F.lit(1)) for t, (k, v) in DIMENSION_VALUES.items()}
     joins = [line for line in _plan(build_fact(silver, dims)).splitlines() if "Join" in line]
     assert "Timestamp" in joins[0]
+
+
+def test_withdrawal_leaves_whole_rows_where_they_are(spark):
+    bronze = _events(spark)
+    silver = bronze.select(*[c for c in SILVER_COLUMNS if c in bronze.columns], F.lit(False).alias(SILVER_COLUMNS[-1]),
+                           "_source_file").withColumns({"Timestamp": F.col("Timestamp").cast("timestamp_ntz"),
+                                                        "Logistics_Delay": F.lit(False)})
+    rows = without_files(silver, bronze, F.col("_source_file") == "f1")
+    assert "Exchange hashpartitioning" not in _plan(rows)
