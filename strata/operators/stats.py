@@ -278,9 +278,10 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFram
     """Equal-width bin counts from minimum to maximum, empty bins included.
 
     A constant column spans its value ± 0.5. The bin of x is
-    floor(bins·(x − lo)/(hi − lo)), decided with exact decimal arithmetic so
-    that a value on an edge goes to the upper bin; the maximum is counted in
-    the last bin. Columns without values give no rows.
+    floor(bins·(x − lo)/(hi − lo)). Close to an edge, where rounding could
+    matter, exact decimal arithmetic decides, so that a value on an edge goes to
+    the upper bin; the maximum is counted in the last bin. Columns without
+    values give no rows.
     """
     spark = _session(df)
     dec = T.DecimalType(24, 8)
@@ -288,7 +289,6 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFram
         F.struct(F.min(x).alias("lo"), F.max(x).alias("hi")).alias(c)
         for c in columns for x in [nan_to_null(F.col(c).cast("double"))]
     ]).first()
-    parts = []
     bounds = []
     for c in columns:
         lo, hi = ranges[c]["lo"], ranges[c]["hi"]
@@ -297,27 +297,33 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFram
         if lo == hi:
             lo, hi = lo - 0.5, hi + 0.5
         bounds.append((c, float(lo), float(hi)))
-        x = nan_to_null(F.col(c).cast("double"))
-        span = F.lit(hi).try_cast(dec) - F.lit(lo).try_cast(dec)
-        scaled = (x.try_cast(dec) - F.lit(lo).try_cast(dec)) * F.lit(bins)
-        guess = F.floor(F.lit(bins) * (x - F.lit(lo)) / F.lit(hi - lo)).cast("int")
-        # An integer guess leaves all eight decimals to the products below.
-        # Correct the floating-point guess by one step either way, exactly;
-        # values too large for the decimal type keep the guess.
-        exact = (F.when(scaled.isNull() | span.isNull(), guess)
-                 .when(scaled >= (guess + 1) * span, guess + 1)
-                 .when(scaled < guess * span, guess - 1)
-                 .otherwise(guess))
-        # least() skips nulls, so a missing value must not reach it.
-        parts.append(F.struct(F.lit(c).alias("column_name"),
-                              F.when(x.isNotNull(), F.least(exact, F.lit(bins - 1))).cast("int").alias("bin")))
     if not bounds:
         return spark.createDataFrame([], "column_name string, bin int, lower double, upper double, count long")
-    counted = (
-        df.select(F.explode(F.array(*parts)).alias("_b")).select("_b.*")
-        .where(F.col("bin").isNotNull())
-        .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
-    )
+    # One expression for the values of all columns: one for each column makes
+    # code too long for the JVM to compile.
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c).cast("double")).alias("x"),
+                 F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
+        for c, lo, hi in bounds
+    ])).alias("_v")).select("_v.*").where("x IS NOT NULL")
+    x, lo, hi = F.col("x"), F.col("lo"), F.col("hi")
+    position = F.lit(bins) * (x - lo) / (hi - lo)
+    guess = F.floor(position).cast("int")
+    # More than the rounding of doubles and of the eight decimals can shift a position.
+    margin = F.lit(1e-9) + F.lit(bins) * (F.lit(4e-8) + (F.abs(lo) + F.abs(hi)) * F.lit(1e-15)) / (hi - lo)
+    clear = (position - guess > margin) & (guess + 1 - position > margin)
+    # An integer guess leaves all eight decimals to the products below.
+    # Correct the floating-point guess by one step either way, exactly;
+    # values too large for the decimal type keep the guess.
+    span = hi.try_cast(dec) - lo.try_cast(dec)
+    scaled = (x.try_cast(dec) - lo.try_cast(dec)) * F.lit(bins)
+    exact = (F.when(clear, guess)
+             .when(scaled.isNull() | span.isNull(), guess)
+             .when(scaled >= (guess + 1) * span, guess + 1)
+             .when(scaled < guess * span, guess - 1)
+             .otherwise(guess))
+    counted = (values.groupBy("column_name", F.least(exact, F.lit(bins - 1)).cast("int").alias("bin"))
+               .agg(F.count(F.lit(1)).alias("count")))
     # All bins of all columns: len(columns) × bins rows, built on the driver.
     grid = spark.createDataFrame(
         [(c, b, lo + b * ((hi - lo) / bins), (hi - lo) / bins) for c, lo, hi in bounds for b in range(bins)],
