@@ -21,8 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.functions import parse_event_timestamp
+from strata.operators.dedup import rows_with_ids
 from strata.operators.ordinals import file_order_row_id, join_null_safe
-from strata.plans.medallion import EVENT_GRAIN, RULE_FLAG, convert_types, deduplicate, flag_delay_reason
+from strata.plans.medallion import EVENT_GRAIN, RULE_FLAG, convert_types, first_landed, flag_delay_reason
 from strata.session import join_path
 from strata.sources.storage import path_exists
 from strata.streaming.sources import landed_rows
@@ -58,8 +59,8 @@ class SilverMerge:
             offset = earlier_counts.agg(F.sum("rows")).first()[0] or 0
         numbered = file_order_row_id(batch, self.file_col, self.line_col)
         numbered = numbered.withColumn("_row_id", F.col("_row_id") + F.lit(offset))
-        kept = flag_delay_reason(deduplicate(convert_types(numbered)))
-        kept = kept.withColumn("_ym", F.date_format("Timestamp", "yyyyMM"))
+        typed = convert_types(numbered)
+        new = first_landed(typed).withColumn("_ym", F.date_format("Timestamp", "yyyyMM"))
 
         earlier_keys = self._earlier(spark, "keys", batch_id)
         if earlier_keys is not None:
@@ -67,8 +68,8 @@ class SilverMerge:
                 F.date_format(parse_event_timestamp(F.col("Timestamp")), "yyyyMM")).distinct().collect()]
             touched = earlier_keys.where(F.col("_ym").isin(*[m for m in months if m is not None])
                                          | (F.col("_ym").isNull() if None in months else F.lit(False)))
-            kept = join_null_safe(kept, touched.select(*EVENT_GRAIN, "_ym"),
-                                  [*EVENT_GRAIN, "_ym"], "left_anti")
+            new = join_null_safe(new, touched.select(*EVENT_GRAIN, "_ym"), [*EVENT_GRAIN, "_ym"], "left_anti")
+        kept = flag_delay_reason(rows_with_ids(typed, new, "_row_id"))
 
         # Stored first; everything else is derived from the stored rows.
         kept.select(*SILVER_COLUMNS).write.mode("overwrite").parquet(self.path("silver", batch_id))
