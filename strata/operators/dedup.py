@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from strata.session import shared_root
 
-# Bitmaps of 32,768 ids (4 KB) that are sent to every task at most.
-BROADCAST_MAX_BITMAPS = 1 << 16
+# Words of 64 ids that are sent to every task at most.
+BROADCAST_MAX_WORDS = 1 << 22
 
 
 def keep_first(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
@@ -25,19 +25,17 @@ def keep_first(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str]
 
 
 def rows_with_ids(df: DataFrame, ids: DataFrame, id_col: str,
-                  broadcast_max: int = BROADCAST_MAX_BITMAPS) -> DataFrame:
+                  broadcast_max: int = BROADCAST_MAX_WORDS) -> DataFrame:
     """The rows of ``df`` whose ``id_col`` occurs in ``ids``; whole rows stay in the task that reads them.
 
-    Ids should be dense, like row numbers: they are packed into bitmaps, one bit
-    for each row of the table, which are sent to every task. Only with more than
-    ``broadcast_max`` bitmaps is the join left to Spark.
+    Ids should be dense, like row numbers: they are packed into words of 64 ids,
+    one bit for each, which are sent to every task. Only with more than
+    ``broadcast_max`` words is the join left to Spark.
     """
     shared_root(df.sparkSession)
-    marks = (ids.select(F.bitmap_bucket_number(id_col).alias("_block"), F.bitmap_bit_position(id_col).alias("_bit"))
-             .repartition("_block").groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_marks")).checkpoint())
+    word, place = F.shiftright(F.col(id_col).cast("long"), 6), F.pmod(F.col(id_col), F.lit(64)).cast("int")
+    marks = (ids.select(word.alias("_word"), place.alias("_place")).groupBy("_word")
+             .agg(F.bit_or(F.expr("shiftleft(1L, _place)")).alias("_marks")).checkpoint())
     if marks.count() <= broadcast_max:
         marks = F.broadcast(marks)
-    bit = F.bitmap_bit_position(id_col)
-    byte = F.conv(F.hex(F.substring("_marks", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-    return (df.join(marks, F.bitmap_bucket_number(id_col) == F.col("_block"))
-            .where(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1).select(*df.columns))
+    return df.join(marks, word == F.col("_word")).where(F.getbit("_marks", place) == 1).select(*df.columns)

@@ -205,24 +205,56 @@ def file_order_row_id(
         _number_copies(repeated, [file_col, line_col], copies, out_col, crowded, COPIES_PER_TASK))
 
 
+def _words_of(df: DataFrame, file_col: str, line_col: str) -> DataFrame:
+    """File, line and word of 64 lines of each row."""
+    line = F.col(line_col).cast("long")
+    return df.select(F.col(file_col).alias("_run_file"), line.alias("_run_line"), F.shiftright(line, 6).alias("_word"))
+
+
+def line_words(df: DataFrame, file_col: str, line_col: str) -> DataFrame:
+    """Lines of each file in words of 64: rows, first and last line, and one bit for each line that occurs.
+
+    A word with fewer bits than rows has repeated lines.
+    """
+    return _words_of(df, file_col, line_col).groupBy("_run_file", "_word").agg(
+        F.count(F.lit(1)).alias("_size"), F.min("_run_line").alias("_low"), F.max("_run_line").alias("_high"),
+        F.bit_or(F.expr("shiftleft(1L, cast(_run_line & 63 as int))")).alias("_bits"))
+
+
 def _line_runs(df: DataFrame, file_col: str, line_col: str, bucket_size: int) -> DataFrame:
     """First lines of the runs in which a row's number is its line plus ``_shift``.
 
     A repeated line is a run of its own without a shift. A run also ends where
-    a span of ``LINES_PER_SPAN`` lines does.
+    a span of ``LINES_PER_SPAN`` lines does. Only words with repeated lines
+    are counted line by line; tasks hold and shuffle a small part of the others.
     """
-    lines = df.groupBy(F.col(file_col).alias("_run_file"), F.col(line_col).alias("_run_line")).agg(
-        F.count(F.lit(1)).alias("_copies"))
-    lines = lines.withColumns({"_chunk": F.floor(F.col("_run_line") / F.lit(bucket_size)),
-                               "_span": F.floor(F.col("_run_line") / F.lit(LINES_PER_SPAN))})
+    shared_root(df.sparkSession)
+    lines, words = _words_of(df, file_col, line_col), line_words(df, file_col, line_col).checkpoint()
+    whole = F.coalesce(F.bit_count("_bits") == F.col("_size"), F.lit(False))
+
+    gapless = F.col("_high") - F.col("_low") + 1 == F.col("_size")
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit("_bits", i) == 1)
+    pieces = F.when(gapless, F.array(F.struct(F.col("_low").alias("_run_line"), "_size"))).otherwise(
+        F.transform(places, lambda i: F.struct((F.col("_word") * 64 + i).alias("_run_line"), F.lit(1).cast("long").alias("_size"))))
+    unrepeated = words.where(whole).select("_run_file", F.explode(pieces).alias("_piece")).select(
+        "_run_file", "_piece.*", F.lit(True).alias("_single"))
+
+    mixed = words.where(~whole).select("_run_file", "_word")
+    if mixed.count() <= MAX_RUNS // 2:
+        mixed = F.broadcast(mixed)
+    counted = (join_null_safe(lines, mixed, ["_run_file", "_word"], "left_semi").groupBy("_run_file", "_run_line")
+               .agg(F.count(F.lit(1)).alias("_size")).withColumn("_single", F.col("_size") == 1))
+
+    pieces = unrepeated.unionByName(counted).withColumns({
+        "_chunk": F.floor(F.col("_run_line") / F.lit(bucket_size)),
+        "_span": F.floor(F.col("_run_line") / F.lit(LINES_PER_SPAN))})
     order = ["_run_file", "_run_line"]
-    starts = assign_ordinals(lines, order, ["_run_file", "_chunk"], "_start", "_copies").withColumn(
-        "_shift", F.when(F.col("_copies") == 1, F.col("_start") - F.col("_run_line")))
+    starts = assign_ordinals(pieces, order, ["_run_file", "_chunk"], "_start", "_size").withColumn(
+        "_shift", F.when(F.col("_single"), F.col("_start") - F.col("_run_line")))
     before = F.lag(F.struct("_span", "_shift")).over(Window.partitionBy("_run_file", "_chunk").orderBy(*order))
-    shared_root(df.sparkSession)
     return (starts.withColumn("_before", before)
             .where(F.col("_shift").isNull() | ~F.struct("_span", "_shift").eqNullSafe(F.col("_before")))
-            .select(*order, "_span", "_shift", "_start", "_copies").checkpoint())
+            .select(*order, "_span", "_shift", "_start", F.col("_size").alias("_copies")).checkpoint())
 
 
 def first_appearance_key(

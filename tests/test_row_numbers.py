@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.ordinals import file_order_row_id
+from strata.operators.ordinals import file_order_row_id, line_words
 
 
 @pytest.mark.parametrize("max_runs", [1_000_000, 0])
@@ -24,3 +24,21 @@ def test_unrepeated_lines_are_numbered_where_they_are_read(spark):
     df = spark.range(5000).select(F.lit("a").alias("f"), (F.col("id") + 2).alias("l"), F.spark_partition_id().alias("read_by"))
     numbered = file_order_row_id(df, "f", "l").withColumn("task", F.spark_partition_id()).collect()
     assert len(numbered) == 5000 and all(r["_row_id"] == r["l"] - 1 and r["task"] == r["read_by"] for r in numbered)
+
+
+
+def test_lines_are_gathered_in_words(spark):
+    # Made-up lines of one file, one of them repeated.
+    df = spark.range(2, 6402).select(F.lit("a").alias("f"), F.col("id").alias("l"))
+    words = line_words(df.unionByName(df.where("l = 700")), "f", "l")
+    assert words.count() == 101
+    assert [r["_word"] for r in words.where("bit_count(_bits) <> _size").collect()] == [700 // 64]
+
+
+def test_missing_lines_are_numbered_first(spark):
+    # Made-up lines; some name no file or no line.
+    lines = [("a", 1), (None, 3), ("a", None), ("a", 130), ("b", 2), (None, 3), ("b", 3)]
+    df = spark.createDataFrame(lines, "f string, l long")
+    out = file_order_row_id(df, "f", "l").orderBy("_row_id").collect()
+    expected = [(None, 3), (None, 3), ("a", None), ("a", 1), ("a", 130), ("b", 2), ("b", 3)]
+    assert [tuple(r) for r in out] == [(i + 1, *r) for i, r in enumerate(expected)]
