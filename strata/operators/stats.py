@@ -365,14 +365,14 @@ def duplicate_summary(df: DataFrame, columns: Sequence[str] | None = None) -> Da
 
     Nulls compare equal and so does NaN; the distinct count is a map-side
     combined aggregate, so heavily repeated rows cost no more than others. Rows
-    are told apart by the SHA-256 digest of their values, which takes far less
-    of a task's memory than the values.
+    are told apart by the first half of the SHA-256 digest of their values, which
+    takes far less of a task's memory than the values.
     """
     columns = list(columns or df.columns)
     floating = {c for c, kind in df.dtypes if kind in ("double", "float")}
     # Adding zero makes -0.0 equal to 0.0.
     values = F.to_json(F.struct(*[(F.col(c) + F.lit(0.0) if c in floating else F.col(c)).alias(c) for c in columns]))
-    per_row = df.groupBy(F.unhex(F.sha2(values, 256)).alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = df.groupBy(F.substring(F.unhex(F.sha2(values, 256)), 1, 16).alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.agg(
         F.sum("_n").cast("long").alias("rows"),
         F.count(F.lit(1)).cast("long").alias("distinct_rows"),
