@@ -191,7 +191,7 @@ class LanguageModel:
         @F.arrow_udf("struct<lang string, score double>")
         def classify(texts: pa.Array) -> pa.Array:
             best, sure = [], []
-            for begin, stop in text_slices(texts, 8 << 20):
+            for begin, stop in text_slices(texts, 2 << 20):
                 logs = score_texts(index, probabilities, pc.utf8_lower(texts.slice(begin, stop - begin)))
                 odds = np.exp(logs - logs.max(axis=1, keepdims=True))
                 best.append(odds.argmax(axis=1))

@@ -34,6 +34,8 @@ TASK_SIGNATURES = 1_000_000
 SAMPLED_ONE_IN, COMMON_IN, MOST_COMMON = 3, 8, 1_000_000
 #: Shingles counted in one task.
 COUNTED_SHINGLES = 4_000_000
+#: Parts in which a task sorts its shingles or signatures, to need less memory.
+SHARES = 8
 #: Bits of the filter that tells which texts a comparison needs.
 FILTER_BITS = 1 << 24
 
@@ -176,10 +178,12 @@ def common_shingles(texts: DataFrame, shingle_total: int, width: int) -> np.ndar
         parts = [np.zeros(0, dtype=np.uint64)]
         for batch in batches:
             parts += [shingle_sets(batch.column(0).slice(a, b - a), width)[0] for a, b in text_slices(batch.column(0))]
-        values, n = np.unique(np.concatenate(parts), return_counts=True)
-        # Most shingles occur once in a task; a common one occurs more often in some task.
-        keep = n > 1
-        yield pa.RecordBatch.from_arrays([pa.array(values[keep].view(np.int64)), pa.array(n[keep])], ["value", "n"])
+        # Share by share, so that only a part of the task's shingles is sorted at a time.
+        for share in range(SHARES):
+            values, n = np.unique(np.concatenate([p[p % np.uint64(SHARES) == share] for p in parts]), return_counts=True)
+            # Most shingles occur once in a task; a common one occurs more often in some task.
+            keep = n > 1
+            yield pa.RecordBatch.from_arrays([pa.array(values[keep].view(np.int64)), pa.array(n[keep])], ["value", "n"])
 
     sample = texts.filter(F.pmod(F.xxhash64("id"), F.lit(SAMPLED_ONE_IN)) == 0).select("text").coalesce(tasks)
     found = (sample.mapInArrow(count, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
@@ -225,26 +229,39 @@ def _groups(texts: DataFrame, shingle_total: int, percent: int, width: int, comm
                 sign, owner = signatures(*_subset(values, offsets, fresh), percent, common)
                 yield pack(sign, node[fresh][owner])
 
-    def match(table: pa.Table) -> pa.Table:
-        def joined(name, kind):
-            return np.concatenate([np.frombuffer(x.as_buffer(), dtype=kind) for x in table[name]])
-
-        node = np.repeat(joined("nodes", np.int64), joined("counts", np.int32))
-        sign = np.concatenate([_unpack(x.as_buffer()) for x in table["signs"]])
+    def shared_by(sign: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each signature of several nodes: an identity of its set of nodes, their number, and the nodes."""
         order = np.lexsort((node, sign))
         sign, node = sign[order], node[order]
         new = np.ones(len(sign), dtype=bool)
         new[1:] = (sign[1:] != sign[:-1]) | (node[1:] != node[:-1])
         sign, node = sign[new], node[new]
-        heads = np.flatnonzero(np.concatenate([[True], sign[1:] != sign[:-1]]))
+        heads = np.flatnonzero(np.concatenate([np.ones(min(len(sign), 1), dtype=bool), sign[1:] != sign[:-1]]))
         sizes = np.diff(np.append(heads, len(sign)))
-        members = mix(np.add.reduceat(mix(node.view(np.uint64)), heads) + sizes.astype(np.uint64))
+        several = sizes > 1
+        node, sizes = node[np.repeat(several, sizes)], sizes[several]
+        heads = np.cumsum(sizes) - sizes
+        sums = np.add.reduceat(mix(node.view(np.uint64)), heads) if len(heads) else np.zeros(0, dtype=np.uint64)
+        return mix(sums + sizes.astype(np.uint64)).view(np.int64), sizes, node
+
+    def match(table: pa.Table) -> pa.Table:
+        def joined(name, kind):
+            return np.concatenate([np.frombuffer(x.as_buffer(), dtype=kind) for x in table[name]])
+
+        node = np.repeat(joined("nodes", np.int64), joined("counts", np.int32))
+        sign = np.concatenate([_unpack(x.as_buffer()) for x in table["signs"]])
+        members, sizes, nodes = [], [], []
+        for share in range(SHARES):
+            chosen = sign % np.uint64(SHARES) == share
+            found = shared_by(sign[chosen], node[chosen])
+            for column, values in zip((members, sizes, nodes), found):
+                column.append(values)
+        del sign, node
+        members, sizes, nodes = np.concatenate(members), np.concatenate(sizes), np.concatenate(nodes)
         _, first = np.unique(members, return_index=True)
-        chosen = np.zeros(len(heads), dtype=bool)
+        chosen = np.zeros(len(members), dtype=bool)
         chosen[first] = True
-        chosen &= sizes > 1
-        rows = np.repeat(chosen, sizes)
-        return pa.table([pa.array(np.repeat(members[chosen].view(np.int64), sizes[chosen])), pa.array(node[rows])],
+        return pa.table([pa.array(np.repeat(members[chosen], sizes[chosen])), pa.array(nodes[np.repeat(chosen, sizes)])],
                         ["group", "node"])
 
     packed = texts.select("text").mapInArrow(emit, "task int, nodes binary, counts binary, signs binary")

@@ -120,7 +120,7 @@ def word_hash(word: str) -> int:
     return int(hash_spans(data, np.array([0]), np.array([len(data)]))[0])
 
 
-def text_slices(texts: pa.Array, most_bytes: int = 4 << 20):
+def text_slices(texts: pa.Array, most_bytes: int = 1 << 20):
     """Row ranges (start, stop) of a string column holding about ``most_bytes`` each.
 
     A longer text gets a range of its own, so working memory follows the range
