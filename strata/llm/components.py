@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from strata.llm.store import materialize
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each component is a star around its smallest node: nodes with a smaller neighbour have no other."""
+    neighbours = edges.union(edges.select("b", "a")).groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
+    return neighbours.filter("m < a AND n > 1").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,8 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(
         edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before, now = None, _state(edges)
-    while now != before:
+    while not _are_stars(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         edges = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -31,6 +32,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = edges.groupBy("a").agg(F.min("b").alias("m"))
         edges = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b").union(least)
         edges = materialize(edges.distinct(), "edges")
-        before, now = now, _state(edges)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())

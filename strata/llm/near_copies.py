@@ -527,7 +527,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, width: int = 5, id_col:
     first = (groups.join(leaders, "group").groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a"))
              .filter("a <> b").select("a", "b"))
     near = materialize(_possible(first, filled, percent), "pairs")
-    links = materialize(_similar(near, held, chosen, percent, width), "links")
+    components = connected_components(materialize(_similar(near, held, chosen, percent, width), "links"))
     # Then members that a group's leader did not reach are compared with the nearest ones of other components.
     # Most join at once; those with more members to try come back, with a longer list each time.
     unfinished, most = None, 1
@@ -535,15 +535,16 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, width: int = 5, id_col:
         if unfinished is not None:
             open_groups = groups.join(unfinished, "node", "left_semi").select("group").distinct()
             groups = materialize(groups.join(open_groups, "group", "left_semi"), "signature-groups")
-        placed = materialize(_with_component(groups, connected_components(links)), "placed")
+        placed = materialize(_with_component(groups, components), "placed")
         members = materialize(_circles(placed, unfinished), "circles")
         tried = materialize(_nearest_apart(_dealt(members, filled), members.count(), most, percent), "pairs")
         pairs = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = links.union(materialize(_similar(pairs, held, chosen, percent, width), "links"))
+        links = materialize(_similar(pairs, held, chosen, percent, width), "links")
+        # What was joined before stays so; new links can only join whole components.
+        components = connected_components(links.union(components.select("node", "component")))
         unfinished = materialize(tried.filter("more").groupBy(F.col("b").alias("node"))
                                  .agg(F.max(F.struct("far", "a")).alias("after")), "unfinished")
         most *= 16
-    components = connected_components(links)
 
     placed = _with_component(filled.select("id", "node"), components)
     smallest = placed.groupBy("component").agg(F.min("id").alias("component_id"))
