@@ -18,11 +18,10 @@ NULL_TOKENS = (
 # space, next-line, no-break space, the Ogham space mark, the en quad to hair
 # space block, line and paragraph separators, the narrow no-break space, the
 # medium mathematical space and the ideographic space.
-WHITESPACE_CLASS = (
-    r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+WHITESPACE = (
+    " \t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\xA0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200A"
+    "\u2028\u2029\u202F\u205F\u3000"
 )
-_EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def null_tokens_to_null(col: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
@@ -33,10 +32,10 @@ def null_tokens_to_null(col: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> C
 def strip_whitespace(col: Column) -> Column:
     """Remove leading and trailing whitespace, Unicode spaces included.
 
-    A blank value becomes the empty string; null stays null. Spark's ``trim``
-    only removes the ASCII space, so a regular expression does the work.
+    A blank value becomes the empty string; null stays null. Only the edges are
+    looked at, which a regular expression cannot do: it would search the whole text.
     """
-    return F.regexp_replace(col.cast("string"), _EDGE_WHITESPACE, "")
+    return F.btrim(col.cast("string"), F.lit(WHITESPACE))
 
 
 def is_non_empty(col: Column) -> Column:

@@ -166,3 +166,12 @@ def test_histogram_with_huge_values(spark):
     h = histogram(spark.createDataFrame([(0.0,), (1e20,), (5e19,)], "x double"), ["x"], 30).collect()
     counts = {r["bin"]: r["count"] for r in h}
     assert counts[0] == 1 and counts[15] == 1 and counts[29] == 1 and sum(counts.values()) == 3
+
+
+def test_whitespace_is_stripped_without_searching_the_whole_text(spark):
+    spaces = (" \t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B)))
+              + "\u2028\u2029\u202f\u205f\u3000")
+    df = spark.createDataFrame([(f"{c}é{c}b{c}{c}", f"é{c}b") for c in spaces] + [(spaces, ""), (None, None)], "s string, want string")
+    out = df.select(strip_whitespace(F.col("s")).alias("got"), "want")
+    assert out.where("got IS DISTINCT FROM want").count() == 0
+    assert "regexp" not in out._jdf.queryExecution().executedPlan().treeString()
