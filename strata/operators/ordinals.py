@@ -189,11 +189,21 @@ def file_order_row_id(
             bucket_order=["_file", "_chunk"],
             out_col=out_col,
         )
+    def last_run(line: Column) -> Column:
+        return F.try_element_at(F.filter("_runs", lambda r: r["_run_line"] <= line), F.lit(-1))["_shift"]
+
+    # Most words of 64 lines lie in one run: their rows find its shift by position and search no list.
+    def word_shift(i: Column) -> Column:
+        first = F.col("_span") * LINES_PER_SPAN + i * 64
+        return F.when(~F.exists("_runs", lambda r: r["_run_line"].between(first + 1, first + 63)), last_run(first))
+
     spans = runs.groupBy("_run_file", "_span").agg(
-        F.sort_array(F.collect_list(F.struct("_run_line", "_shift"))).alias("_runs"))
+        F.sort_array(F.collect_list(F.struct("_run_line", "_shift"))).alias("_runs")).withColumn(
+        "_word_shifts", F.transform(F.sequence(F.lit(0), F.lit(LINES_PER_SPAN // 64 - 1)), word_shift))
     placed = df.withColumns({"_run_file": F.col(file_col), "_span": F.floor(F.col(line_col) / F.lit(LINES_PER_SPAN))})
-    run = F.try_element_at(F.filter("_runs", lambda r: r["_run_line"] <= F.col(line_col)), F.lit(-1))
-    placed = join_null_safe(placed, F.broadcast(spans), ["_run_file", "_span"], "left").withColumn("_shift", run["_shift"])
+    word = F.pmod(F.floor(F.col(line_col) / F.lit(64)), F.lit(LINES_PER_SPAN // 64)).cast("int")
+    placed = join_null_safe(placed, F.broadcast(spans), ["_run_file", "_span"], "left").withColumn(
+        "_shift", F.coalesce(F.get("_word_shifts", word), last_run(F.col(line_col))))
     single = placed.where("_shift IS NOT NULL").select((F.col(line_col) + F.col("_shift")).alias(out_col), *df.columns)
 
     copies = runs.where("_shift IS NULL").select(

@@ -42,3 +42,11 @@ def test_missing_lines_are_numbered_first(spark):
     out = file_order_row_id(df, "f", "l").orderBy("_row_id").collect()
     expected = [(None, 3), (None, 3), ("a", None), ("a", 1), ("a", 130), ("b", 2), ("b", 3)]
     assert [tuple(r) for r in out] == [(i + 1, *r) for i, r in enumerate(expected)]
+
+
+def test_repeated_and_missing_lines_at_the_edges_of_words_and_spans(spark):
+    lines = [n for n in range(2, 2200) if n not in (5, 64, 128, 191, 1100, 2047)]
+    lines = sorted(lines + [2, 63, 63, 127, 192, 1023, 1024, 2048, 2199])
+    rows = spark.createDataFrame([("a.csv", n) for n in reversed(lines)], "f string, n long")
+    numbered = file_order_row_id(rows, "f", "n").orderBy("_row_id").collect()
+    assert [(r["_row_id"], r["n"]) for r in numbered] == list(enumerate(lines, 1))
