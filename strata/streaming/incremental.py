@@ -83,7 +83,7 @@ class SilverMerge:
             F.sum("Demand_Forecast").alias("sum_demand"), F.count("Demand_Forecast").alias("n_demand"))
         partial.write.mode("overwrite").parquet(self.path("monthly_partials", batch_id))
         # Written last: a batch counts as merged once its row count is stored.
-        (spark.createDataFrame([(batch.count(),)], "rows long")
+        (spark.range(0, 1, 1, 1).select(F.lit(batch.count()).cast("long").alias("rows"))
          .write.mode("overwrite").parquet(self.path("row_counts", batch_id)))
 
     def inserted(self, spark: SparkSession, batch_id: int) -> DataFrame:

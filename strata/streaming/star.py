@@ -29,7 +29,8 @@ _COMMITS = "commits"
 
 def _in_months(months: list[tuple[int, int]]) -> Column:
     """Condition on the time dimension that Parquet statistics can answer for whole files."""
-    return reduce(lambda a, b: a | b, [(F.col("year") == y) & (F.col("month") == m) for y, m in months], F.lit(False))
+    by_year = {year: [m for y, m in months if y == year] for year, _ in months}
+    return reduce(lambda a, b: a | b, [(F.col("year") == y) & F.col("month").isin(ms) for y, ms in by_year.items()], F.lit(False))
 
 
 class StarMerge:
